@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB query over the same Parquet tables."""
 
+import datetime
 import glob
 import math
 import os
@@ -20,10 +21,25 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return int(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        r = round(v, digits)
+        return int(r) if r == int(r) else r
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        v = v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        if v.time() == datetime.time(0):
+            return v.date().isoformat()
+        return v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)) and v and isinstance(v[0], tuple) and len(v[0]) == 2:
@@ -32,8 +48,6 @@ def _norm(v, digits):
         return _norm(v.tolist(), digits)
     if isinstance(v, list):
         return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
     try:
         if pd.isna(v):
             return None

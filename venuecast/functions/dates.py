@@ -12,7 +12,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def parse_day(c: str | Column) -> Column:
     """First 10 characters of the trimmed text as a date; null if invalid."""
-    return F.try_to_date(F.substring(F.trim(as_col(c)), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(F.trim(as_col(c)), 1, 10), "yyyy-MM-dd")
 
 
 def parse_timestamp(c: str | Column) -> Column:
