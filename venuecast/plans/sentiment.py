@@ -310,25 +310,25 @@ def sentiment_rating_regression(spark: SparkSession, data_dir: str,
 
 # Reference SQL (DuckDB) for the lexicon sums and the venue-day KPI.
 
-_TEXTS_SQL = CLEAN_REVIEW_ROWS_SQL.format(extract=EXTRACT_RESTAURANTS_SQL)
-_SQL_WORD = WORD_PATTERN.replace("'", "''")
+TEXTS_SQL = CLEAN_REVIEW_ROWS_SQL.format(extract=EXTRACT_RESTAURANTS_SQL)
+SQL_WORD = WORD_PATTERN.replace("'", "''")
 
 _SUMS_SQL = f"""
-WITH t AS (SELECT review_id, unnest(regexp_extract_all(lower(text_clean), '{_SQL_WORD}')) AS word
-           FROM ({_TEXTS_SQL})),
+WITH t AS (SELECT review_id, unnest(regexp_extract_all(lower(text_clean), '{SQL_WORD}')) AS word
+           FROM ({TEXTS_SQL})),
 k AS (SELECT * FROM t WHERE regexp_full_match(word, '[a-z]+')),
 x AS (SELECT review_id,
         SUM(score) FILTER (WHERE lexicon = '{VALENCE}') AS v,
         SUM(score) FILTER (WHERE lexicon = '{DOMAIN}') AS d
       FROM k JOIN lexicon_terms USING (word) GROUP BY review_id)
 SELECT r.review_id, COALESCE(x.v, 0.0) AS sent_afinn, COALESCE(x.d, 0.0) AS sent_custom
-FROM ({_TEXTS_SQL}) r LEFT JOIN x USING (review_id)
+FROM ({TEXTS_SQL}) r LEFT JOIN x USING (review_id)
 """
 
 SCORE_REVIEW_LEXICONS_SQL = _SUMS_SQL
 
 DAILY_SENTIMENT_KPI_SQL = f"""
-WITH r AS (SELECT * FROM ({_TEXTS_SQL}) WHERE date IS NOT NULL AND stars IS NOT NULL),
+WITH r AS (SELECT * FROM ({TEXTS_SQL}) WHERE date IS NOT NULL AND stars IS NOT NULL),
 d AS (SELECT business_id, date, COUNT(*) AS n_reviews, AVG(stars) AS daily_stars,
              AVG(sent_afinn) AS daily_afinn
       FROM r JOIN ({_SUMS_SQL}) s USING (review_id) GROUP BY business_id, date)
