@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from venuecast.sources.tables import materialize, remove_path, scratch_path
@@ -35,30 +35,39 @@ from venuecast.sources.tables import materialize, remove_path, scratch_path
 MAX_BUCKETS = 10000
 
 
-def _normal_equations(df: DataFrame, y: str, xs: list[str]):
-    """Least-squares coefficients (intercept first) of y on xs, or None."""
-    cols = ["_one"] + xs
-    d = df.select(F.lit(1.0).alias("_one"), *[F.col(x).cast("double").alias(x) for x in xs],
-                  F.col(y).cast("double").alias("_y"))
-    aggs = []
+def _equation_sums(xs: list[str], y: str, where) -> list:
+    """Aggregates of the normal equations of y on xs (intercept first) over
+    the rows where ``where`` holds."""
+    cols = [F.lit(1.0)] + [F.col(x).cast("double") for x in xs]
+    yv = F.col(y).cast("double")
+    aggs = [F.count(F.when(where, F.lit(1))).alias("n")]
     for i, a in enumerate(cols):
-        aggs.append(F.sum(F.col(a) * F.col("_y")).alias(f"xy{i}"))
+        aggs.append(F.sum(F.when(where, a * yv)).alias(f"xy{i}"))
         for j in range(i, len(cols)):
-            aggs.append(F.sum(F.col(a) * F.col(cols[j])).alias(f"xx{i}_{j}"))
-    row = d.agg(*aggs).first()
-    if row is None or row["xx0_0"] is None:
+            aggs.append(F.sum(F.when(where, a * cols[j])).alias(f"xx{i}_{j}"))
+    return aggs
+
+
+def _solve(row, k: int):
+    """Least-squares coefficients from the sums of ``_equation_sums``."""
+    if row is None or not row.get("n") or row.get("xx0_0") is None:
         return None
-    k = len(cols)
     xtx = np.zeros((k, k))
     xty = np.zeros(k)
     for i in range(k):
-        xty[i] = row[f"xy{i}"]
+        xty[i] = row[f"xy{i}"] or 0.0
         for j in range(i, k):
-            xtx[i, j] = xtx[j, i] = row[f"xx{i}_{j}"]
+            xtx[i, j] = xtx[j, i] = row[f"xx{i}_{j}"] or 0.0
     beta, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
     return [float(b) for b in beta]
 
 
+def _normal_equations(df: DataFrame, y: str, xs: list[str], where):
+    """Least-squares coefficients (intercept first) of y on xs, or None."""
+    row = df.agg(*_equation_sums(xs, y, where)).first()
+    return _solve(row.asDict() if row is not None else None, len(xs) + 1)
+
+
 def _draw(base: DataFrame, key: str, col: str, miss: str, score, donors: int,
           seed: int, n_obs: int) -> DataFrame:
     """Replace ``col`` on rows flagged ``miss`` by a donor value drawn from
@@ -127,15 +136,35 @@ def impute_pmm(df: DataFrame, key: str, cols: list[str], sweeps: int = 20,
 
     for i, c in enumerate(targets):
         base = cut(_draw(base, key, c, flags[c], None, donors, seed * 1000 + i, observed[c]))
-    for s in range(sweeps):
-        for i, c in enumerate(targets):
-            xs = [x for x in usable if x != c]
-            beta = _normal_equations(base.filter(~F.col(flags[c])), c, xs) if xs else None
-            score = None
-            if beta is not None:
-                score = F.lit(beta[0])
-                for b, x in zip(beta[1:], xs):
-                    score = score + F.lit(b) * F.col(x).cast("double")
-            base = cut(_draw(base, key, c, flags[c], score, donors,
-                             seed + 7919 * (s + 1) + 104729 * (i + 1), observed[c]))
+    # The sums of the next column's normal equations are gathered while the
+    # current update is written (Observation), so a column update costs the
+    # bucket-edge job and the write, not a separate pass for its model.
+    sums = None
+    order = [(s, i, c) for s in range(sweeps) for i, c in enumerate(targets)]
+    for pos, (s, i, c) in enumerate(order):
+        xs = [x for x in usable if x != c]
+        if not xs:
+            beta = None
+        elif sums is not None:
+            beta = _solve(sums, len(xs) + 1)
+        else:
+            beta = _normal_equations(base, c, xs, ~F.col(flags[c]))
+        score = None
+        if beta is not None:
+            score = F.lit(beta[0])
+            for b, x in zip(beta[1:], xs):
+                score = score + F.lit(b) * F.col(x).cast("double")
+        frame = _draw(base, key, c, flags[c], score, donors,
+                      seed + 7919 * (s + 1) + 104729 * (i + 1), observed[c])
+        sums = None
+        if pos + 1 < len(order):
+            nxt = order[pos + 1][2]
+            nxs = [x for x in usable if x != nxt]
+            if nxs:
+                watch = Observation(f"pmm_{run.rsplit('-', 1)[-1]}_{pos}")
+                frame = frame.observe(watch, *_equation_sums(nxs, nxt, ~F.col(flags[nxt])))
+                base = cut(frame)
+                sums = watch.get
+                continue
+        base = cut(frame)
     return base.drop(*flags.values())

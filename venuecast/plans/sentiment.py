@@ -182,7 +182,13 @@ def hybrid_sentiment_index(spark: SparkSession, data_dir: str,
         "review_id", "compound", "sent_afinn", "sent_custom", "sentiment_final")
 
 
-def hybrid_sentiment_summary(scores: DataFrame) -> DataFrame:
+def hybrid_sentiment_summary(spark: SparkSession, data_dir: str,
+                             city: str = DEFAULT_CITY) -> DataFrame:
+    """One-row summary of the hybrid index over all cleaned reviews."""
+    return summarise_hybrid(hybrid_sentiment_index(spark, data_dir, city))
+
+
+def summarise_hybrid(scores: DataFrame) -> DataFrame:
     """One row: mean and sd of the composite, share of missing compound
     scores, shares of zero valence and zero domain sums."""
     return scores.agg(
@@ -199,7 +205,7 @@ def write_hybrid_sentiment(spark: SparkSession, data_dir: str, out_dir: str,
     scores = hybrid_sentiment_index(spark, data_dir, city)
     scores.write.mode("overwrite").parquet(f"{out_dir}/review_sentiment")
     written = spark.read.parquet(f"{out_dir}/review_sentiment")
-    hybrid_sentiment_summary(written).write.mode("overwrite").parquet(
+    summarise_hybrid(written).write.mode("overwrite").parquet(
         f"{out_dir}/review_sentiment_summary")
 
 
