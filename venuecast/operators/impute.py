@@ -3,9 +3,10 @@
 For each column with gaps, one sweep does:
 
 1. fit a least-squares model of the column on the other columns over the
-   rows where the column was observed, by one aggregate of sums of
-   products (the p x p normal equations are solved on the driver; p is the
-   number of imputed columns, not the number of rows);
+   rows where the column was observed, from sums of products (the p x p
+   normal equations are solved on the driver; p is the number of imputed
+   columns, not the number of rows); the sums are observed while the
+   previous update is written, so they cost no pass of their own;
 2. score every row with that linear predictor (a column expression);
 3. cut the observed predictions into quantile buckets of about ``donors``
    rows each (approximate quantiles of the observed predictions, whose
