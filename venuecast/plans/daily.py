@@ -15,7 +15,7 @@ from venuecast.functions.dates import week_start_sunday
 from venuecast.operators.dynamics import entity_window, lag_filled, running_sum, trailing_mean_full
 from venuecast.operators.quantiles import approx_quantiles
 from venuecast.plans.checkins import clean_checkins_daily, clean_checkins_daily_sql
-from venuecast.plans.reviews import CLEAN_REVIEW_ROWS_SQL, clean_review_rows, restaurant_reviews
+from venuecast.plans.reviews import CLEAN_REVIEW_ROWS_SQL, restaurant_reviews, review_facts
 from venuecast.plans.venues import DEFAULT_CITY, EXTRACT_RESTAURANTS_SQL
 
 ROLL_ROWS = 7
@@ -81,7 +81,7 @@ def require_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def build_daily_features(spark: SparkSession, data_dir: str,
                          city: str = DEFAULT_CITY) -> DataFrame:
     """Venue-day features. Key (business_id, date)."""
-    reviews = clean_review_rows(restaurant_reviews(spark, data_dir, city))
+    reviews = review_facts(restaurant_reviews(spark, data_dir, city))
     checkins = clean_checkins_daily(spark, data_dir, city)
     days = merge_feeds(review_days(reviews), checkin_days(checkins))
     return require_keys(add_dynamics(days), ["business_id", "date"])

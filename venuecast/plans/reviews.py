@@ -30,20 +30,42 @@ REVIEWER_SCHEMA = T.StructType([
 ])
 
 
-def latest_per_key(df: DataFrame, key: str = "review_id",
-                   order: str = "landed_at") -> DataFrame:
+# Tie-break among deliveries of one review with the same landing time:
+# text comes last, so the order without text is a prefix of the full order
+# and de-duplicating a projection without text picks the same values.
+REVIEW_TIEBREAK = ["user_id", "business_id", "stars", "date", "useful", "funny", "cool", "text"]
+# Columns the day-level rollups need; text is not among them.
+REVIEW_FACTS = ["review_id", "user_id", "business_id", "stars", "date",
+                "useful", "funny", "cool", "landed_at"]
+
+
+def latest_per_key(df: DataFrame, key: str = "review_id", order: str = "landed_at",
+                   tiebreak: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
     Remaining ties (exact copies, or same-time deliveries) are broken on
-    every other column so the result does not depend on input order. One
-    shuffle on the key; keys are near-unique, so no group is hot.
+    ``tiebreak`` (default: every other column, in the frame's order) so the
+    result does not depend on input order. One shuffle on the key; keys are
+    near-unique, so no group is hot.
     """
-    others = [c for c in df.columns if c not in (key, order)]
+    if tiebreak is None:
+        tiebreak = [c for c in df.columns if c not in (key, order)]
+    tiebreak = [c for c in tiebreak if c in df.columns]
     w = Window.partitionBy(key).orderBy(
-        F.col(order).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others])
+        F.col(order).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in tiebreak])
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def review_facts(raw: DataFrame) -> DataFrame:
+    """Latest delivery per review without its text: review_id, user_id,
+    business_id, stars, date (parsed), useful, funny, cool. The text column
+    is never read, so rollups over large feeds move only the narrow
+    columns; the values equal those of ``clean_review_rows``."""
+    latest = latest_per_key(raw.select(*REVIEW_FACTS), tiebreak=REVIEW_TIEBREAK)
+    return latest.select("review_id", "user_id", "business_id", "stars",
+                         parse_day(F.col("date")).alias("date"), "useful", "funny", "cool")
+
+
 def restaurant_reviews(spark: SparkSession, data_dir: str,
                        city: str = DEFAULT_CITY) -> DataFrame:
     """Raw reviews of the extracted restaurants (semi-join on business_id;
@@ -55,7 +77,7 @@ def restaurant_reviews(spark: SparkSession, data_dir: str,
 
 def clean_review_rows(raw: DataFrame) -> DataFrame:
     """De-duplicate by review_id and derive date, cleaned text, word count."""
-    latest = latest_per_key(raw.select(*REVIEW_COLUMNS))
+    latest = latest_per_key(raw.select(*REVIEW_COLUMNS), tiebreak=REVIEW_TIEBREAK)
     text = squish(F.make_valid_utf8(F.col("text")))
     return latest.select(
         "review_id", "user_id", "business_id", "stars",
@@ -76,7 +98,7 @@ def clean_reviews(spark: SparkSession, data_dir: str,
 
 def invalid_text_count(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> int:
     """Number of de-duplicated review texts that needed UTF-8 repair."""
-    latest = latest_per_key(restaurant_reviews(spark, data_dir, city))
+    latest = latest_per_key(restaurant_reviews(spark, data_dir, city), tiebreak=REVIEW_TIEBREAK)
     return latest.filter(F.col("text").isNotNull() & ~F.is_valid_utf8("text")).count()
 
 
@@ -139,7 +161,7 @@ def enrich_with_reviewers(reviews: DataFrame, users: DataFrame) -> DataFrame:
 def enrich_review_users(spark: SparkSession, data_dir: str,
                         city: str = DEFAULT_CITY) -> DataFrame:
     """Cleaned reviews with reviewer fans and friend counts. Key review_id."""
-    base = clean_review_rows(restaurant_reviews(spark, data_dir, city)).select("review_id", "user_id")
+    base = review_facts(restaurant_reviews(spark, data_dir, city)).select("review_id", "user_id")
     return enrich_with_reviewers(base, reviewers(spark, data_dir))
 
 
@@ -181,7 +203,8 @@ def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review table after merging every delivery by review_id, latest
     landed_at winning. Batch form of the streaming merge in
     ``venuecast.streaming.feed``; both give the same table."""
-    return latest_per_key(read_table(spark, data_dir, "reviews").select(*REVIEW_COLUMNS))
+    return latest_per_key(read_table(spark, data_dir, "reviews").select(*REVIEW_COLUMNS),
+                          tiebreak=REVIEW_TIEBREAK)
 
 
 # Reference SQL (DuckDB) for the review jobs.
@@ -192,8 +215,8 @@ WITH r AS (
 l AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY review_id ORDER BY landed_at DESC NULLS LAST,
       user_id DESC NULLS LAST, business_id DESC NULLS LAST, stars DESC NULLS LAST,
-      date DESC NULLS LAST, text DESC NULLS LAST, useful DESC NULLS LAST,
-      funny DESC NULLS LAST, cool DESC NULLS LAST) AS rn FROM r)
+      date DESC NULLS LAST, useful DESC NULLS LAST, funny DESC NULLS LAST,
+      cool DESC NULLS LAST, text DESC NULLS LAST) AS rn FROM r)
 SELECT review_id, user_id, business_id, stars,
        CAST(try_strptime(substr(trim(date), 1, 10), '%Y-%m-%d') AS DATE) AS date,
        trim(regexp_replace(text, '\\s+', ' ', 'g')) AS text_clean,
@@ -243,8 +266,8 @@ UPSERT_REVIEWS_SQL = """
 SELECT review_id, user_id, business_id, stars, date, text, useful, funny, cool, landed_at FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY review_id ORDER BY landed_at DESC NULLS LAST,
       user_id DESC NULLS LAST, business_id DESC NULLS LAST, stars DESC NULLS LAST,
-      date DESC NULLS LAST, text DESC NULLS LAST, useful DESC NULLS LAST,
-      funny DESC NULLS LAST, cool DESC NULLS LAST) AS rn FROM reviews)
+      date DESC NULLS LAST, useful DESC NULLS LAST, funny DESC NULLS LAST,
+      cool DESC NULLS LAST, text DESC NULLS LAST) AS rn FROM reviews)
 WHERE rn = 1
 """
 

@@ -16,7 +16,7 @@ from venuecast.functions.dates import is_weekend, quarter_label
 from venuecast.functions.text import try_double
 from venuecast.operators.impute import impute_pmm
 from venuecast.operators.profile import null_profile
-from venuecast.plans.reviews import CLEAN_REVIEW_ROWS_SQL, clean_review_rows, restaurant_reviews
+from venuecast.plans.reviews import CLEAN_REVIEW_ROWS_SQL, restaurant_reviews, review_facts
 from venuecast.plans.venues import DEFAULT_CITY, EXTRACT_RESTAURANTS_SQL
 from venuecast.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def add_weather_lags(days: DataFrame) -> DataFrame:
 
 def weather_days(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION,
                  city: str = DEFAULT_CITY) -> DataFrame:
-    reviews = clean_review_rows(restaurant_reviews(spark, data_dir, city))
+    reviews = review_facts(restaurant_reviews(spark, data_dir, city))
     lo, hi = review_date_range(reviews)
     return parse_weather(read_table(spark, data_dir, "weather_obs"), station, lo, hi)
 
