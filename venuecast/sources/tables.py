@@ -47,23 +47,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local-mode session without
-    that setting gets a fresh private folder, and the setting is then filled
-    in so that the whole session agrees on it.
+    Taken from ``spark.checkpoint.dir``, else from a checkpoint folder the
+    application already set on its SparkContext. Only a local-mode session
+    with neither gets a fresh private folder (set as the SparkContext's
+    checkpoint folder, so the whole session agrees on it); on a cluster the
+    setting is required.
     """
+    sc = spark.sparkContext
     conf = spark.conf.get(CHECKPOINT_CONF, None)
     if conf:
-        spark.sparkContext.setCheckpointDir(conf)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
         return conf
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
         )
-    path = tempfile.mkdtemp(prefix="venuecast-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="venuecast-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
