@@ -229,3 +229,14 @@ def test_engagement_pca_matches_numpy(spark, sf01):
     want = z.to_numpy() @ v
     got = engagement_pca(spark, sf01).toPandas().set_index("business_id").loc[z.index, "pc1"]
     assert np.allclose(got.to_numpy(), want, atol=1e-9)
+
+
+def test_review_facts_equal_full_deduplication(spark, odd, sf01):
+    from venuecast.plans.reviews import clean_review_rows, restaurant_reviews, review_facts
+    cols = ["review_id", "user_id", "business_id", "stars", "date", "useful", "funny", "cool"]
+    for d in (odd, sf01):
+        raw = restaurant_reviews(spark, d)
+        narrow = review_facts(raw).select(*cols)
+        full = clean_review_rows(raw).select(*cols)
+        assert narrow.count() == full.count()
+        assert narrow.exceptAll(full).count() == 0 and full.exceptAll(narrow).count() == 0
