@@ -48,7 +48,8 @@ def quartiles_many(df: DataFrame, cols: list[str],
 
 
 def iqr_flags(df: DataFrame, cols: list[str], k: float = 1.5, side: str = "both",
-              positive_only: bool = False, prefix: str = "outlier_") -> DataFrame:
+              positive_only: bool = False, prefix: str = "outlier_",
+              quartiles_from: DataFrame | None = None) -> DataFrame:
     """Add ``<prefix><col>`` = 1 outside the k*IQR fences, 0 inside, null
     where the value is null.
 
@@ -56,10 +57,11 @@ def iqr_flags(df: DataFrame, cols: list[str], k: float = 1.5, side: str = "both"
     quartiles over values > 0 (burst detection on activity counts). A value
     exactly on a fence is not an outlier. The quartiles are scalars computed
     in one aggregate and inlined as literals, so the flagging pass is a
-    narrow projection with no join.
+    narrow projection with no join. ``quartiles_from`` names a frame with
+    the same values of ``cols`` that is cheaper to read (fewer columns).
     """
     where = {c: F.col(c) > 0 for c in cols} if positive_only else None
-    qs = quartiles_many(df, cols, where)
+    qs = quartiles_many(df if quartiles_from is None else quartiles_from, cols, where)
     out = df
     for c in cols:
         q1, q3 = qs[c]

@@ -92,8 +92,10 @@ def clean_reviews(spark: SparkSession, data_dir: str,
                   city: str = DEFAULT_CITY) -> DataFrame:
     """Cleaned, de-duplicated reviews of one city's restaurants with IQR
     outlier flags for stars and votes. Key review_id."""
-    cleaned = clean_review_rows(restaurant_reviews(spark, data_dir, city)).cache()
-    return iqr_flags(cleaned, VOTE_COLUMNS)
+    raw = restaurant_reviews(spark, data_dir, city)
+    # The quartiles are taken over the text-free de-duplication (same
+    # values), so the text is read once, by the flagging pass.
+    return iqr_flags(clean_review_rows(raw), VOTE_COLUMNS, quartiles_from=review_facts(raw))
 
 
 def invalid_text_count(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> int:

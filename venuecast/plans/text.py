@@ -13,7 +13,6 @@ from venuecast.operators.joins import join_lookup
 from venuecast.operators.profile import equal_width_histogram
 from venuecast.operators.quantiles import quantiles
 from venuecast.operators.topk import top_k_per_group
-from venuecast.plans.reviews import clean_reviews
 from venuecast.plans.sentiment import (
     DOMAIN,
     SCORE_REVIEW_LEXICONS_SQL,
@@ -98,7 +97,7 @@ def review_length_histogram(spark: SparkSession, data_dir: str, city: str = DEFA
                             bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Word-count histogram over [0, p99] in equal-width bins (the last bin
     closed), empty bins with n = 0; one bin when p99 is 0. Key bin."""
-    counts = clean_reviews(spark, data_dir, city).select("word_count")
+    counts = review_texts(spark, data_dir, city).select("word_count")
     (p99,) = quantiles(counts, "word_count", [0.99])
     if p99 is None:
         return spark.createDataFrame([], "bin int, lo double, hi double, n bigint")
