@@ -3,6 +3,8 @@ before/after missingness audit of both imputations."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +47,17 @@ def _audit(before: DataFrame, after: DataFrame, cols: list[str], table: str) ->
 
 def imputation_audit(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
                      station: str = DEFAULT_STATION, sweeps: int = 20, seed: int = 123) -> DataFrame:
-    """Null shares before and after imputation, per table and column."""
+    """Null shares before and after imputation, per table and column.
+
+    The two imputations are independent chains of small jobs whose time is
+    scheduling latency, not data; they are submitted from two threads so
+    their jobs run side by side on the cluster.
+    """
     static_before = static_unimputed(spark, data_dir, city)
-    static_after = build_static_venues(spark, data_dir, city, sweeps, seed)
     weather_before = weather_days(spark, data_dir, station, city)
-    weather_after = impute_weather(spark, data_dir, station, city, sweeps, seed)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        static_job = pool.submit(build_static_venues, spark, data_dir, city, sweeps, seed)
+        weather_job = pool.submit(impute_weather, spark, data_dir, station, city, sweeps, seed)
+        static_after, weather_after = static_job.result(), weather_job.result()
     return (_audit(static_before, static_after, STATIC_IMPUTED, "static")
             .unionByName(_audit(weather_before, weather_after, WEATHER_COLUMNS, "weather")))
