@@ -27,7 +27,7 @@ ORDER = 3
 SHARE = 20_000
 DISCOUNT = 0.5
 # Texts are handled in blocks of about this many bytes.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Stands for the end of a text, a token like any word.
 END = np.uint64(0xE0D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -64,15 +64,17 @@ def text_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
-def blocks(frame: DataFrame, key: str, text: str, training) -> DataFrame:
-    """(block, key, text, training): neighbouring rows of a task share a block."""
+def blocks(frame: DataFrame, key: str, text: str, training) -> tuple[DataFrame, int]:
+    """(block, key, text, training), where neighbouring rows of a task share a
+    block, and the bytes of all texts."""
     size, n = frame.agg(F.sum(F.octet_length(text)), F.count("*")).first()
     rows = max(1, int(BLOCK_BYTES * n / max(size or 0, 1)))
     row = F.monotonically_increasing_id()
-    return frame.select(row.alias("row"), F.col(key).cast("long").alias("key"), F.col(text).alias("text"),
+    placed = frame.select(row.alias("row"), F.col(key).cast("long").alias("key"), F.col(text).alias("text"),
                         F.coalesce(training, F.lit(False)).alias("training")).select(
         (F.shiftright("row", 33) * (1 << 32) + F.floor(F.col("row").bitwiseAND(F.lit((1 << 33) - 1)) / min(rows, 1 << 30))).alias("block"),
         "key", "text", "training")
+    return placed, size or 0
 
 
 def _count_words(placed: DataFrame) -> DataFrame:
@@ -112,13 +114,17 @@ def sequences(tokens: np.ndarray, first: np.ndarray, order: int) -> tuple[np.nda
     return code, at
 
 
-def _frequent_sequences(placed: DataFrame, total: int, order: int, share: int) -> dict[int, list[tuple]]:
+def _frequent_sequences(placed: DataFrame, size: int, total: int, order: int, share: int) -> dict[int, list[tuple]]:
     """Sequences of 2 .. ``order`` tokens that make up at least one part in
     ``share`` of all ``total`` tokens, with exact counts.
 
-    Such a sequence reaches that share in at least one block. The first pass
-    collects the ones that do, the second counts them everywhere."""
+    The first pass reports a sequence from every block where it has half that
+    share. Elsewhere it has less, so only sequences whose reported counts come
+    near enough to the share can reach it: at most 2 x ``share`` of each
+    length. The second pass counts those everywhere."""
     training = placed.where("training").select("block", "text")
+    # Many small partitions would make many small blocks that report rare sequences.
+    together = training.coalesce(1 + size // BLOCK_BYTES)
 
     def candidates(batches):
         for table in whole_groups(batches, ["block"]):
@@ -127,12 +133,17 @@ def _frequent_sequences(placed: DataFrame, total: int, order: int, share: int) -
                 for n in range(2, order + 1):
                     code, at = sequences(tokens, first, n)
                     _, where, count = np.unique(code, return_index=True, return_counts=True)
-                    often = where[count * share >= len(tokens)]
-                    words = tokens[at[often][:, None] + np.arange(n)].view(np.int64)
+                    often = count * 2 * share >= len(tokens)
+                    where, count = where[often], count[often]
+                    words = tokens[at[where][:, None] + np.arange(n)].view(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(code[often].view(np.int64)), pa.array(list(words), pa.list_(pa.int64()))], names=["code", "words"])
+                        [pa.array(code[where].view(np.int64)), pa.array(list(words), pa.list_(pa.int64())), pa.array(count),
+                         pa.array(np.full(len(where), len(tokens)))], names=["code", "words", "n", "size"])
 
-    found = {r["code"]: r["words"] for r in training.mapInArrow(candidates, "code long, words array<long>").distinct().collect()}
+    reported = together.mapInArrow(candidates, "code long, words array<long>, n long, size long").groupBy("code", "words").agg(
+        F.sum("n").alias("n"), F.sum("size").alias("size"))
+    near = reported.where(F.col("n") * 2 * share >= F.col("size") + total)
+    found = {r["code"]: r["words"] for r in near.select("code", "words").collect()}
     known = np.sort(np.array(list(found), np.int64).view(np.uint64))
 
     def exact(batches):
@@ -265,13 +276,13 @@ def score_texts(frame: DataFrame, training, key: str = "doc_id", text: str = "te
     each time, as a stored table does.
     """
     spark = frame.sparkSession
-    placed = blocks(frame, key, text, training)
+    placed, size = blocks(frame, key, text, training)
     counts = materialize(_count_words(placed), scratch_path(spark, "word-counts"))
     tokens, types = counts.where("first").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     tokens, types = tokens or 0, types or 0
     unigrams = {r["word"]: r["n"] for r in counts.where(F.col("first") & (F.col("n") > 0) & (F.col("n") * share >= tokens))
                 .select("word", "n").collect()}
-    model = build_automaton(unigrams, _frequent_sequences(placed, tokens, order, share), tokens, types)
+    model = build_automaton(unigrams, _frequent_sequences(placed, size, tokens, order, share), tokens, types)
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         words, first = text_tokens(texts["text"].combine_chunks())
