@@ -1,13 +1,15 @@
 """Fast encoding with a tokenizer of the ``tokenizers`` library.
 
 Both byte-level and word-end vocabularies split a text into pieces before they
-merge, and a piece never reaches across a blank that a visible character
-follows. Cut there, a corpus consists of few distinct pieces that recur; each
-is encoded once and its ids are copied to all its places.
+merge. A piece never reaches across a blank that a visible character follows,
+nor from an ASCII letter to an ASCII character of another kind. Cut there, a
+corpus consists of few distinct pieces that recur; each is encoded once and its
+ids are copied to all its places.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -18,12 +20,16 @@ from tokenizers import Tokenizer
 from venuecast.llm.columnar import chunks, ranges, span_hashes, text_bytes
 
 # Distinct pieces whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 # First bytes of characters after which a cut might fall inside white space:
 # ASCII white space and controls, and those that begin Unicode blanks.
 _UNSAFE = np.zeros(256, bool)
 _UNSAFE[:0x21] = True
 _UNSAFE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+_OTHER = ~_LETTER
+_OTHER[0x80:] = False
 
 
 class PieceEncoder:
@@ -32,6 +38,8 @@ class PieceEncoder:
 
     def __init__(self, vocabulary: str):
         """``vocabulary``: the content of a tokenizer's JSON file."""
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self._forget()
@@ -51,7 +59,9 @@ class PieceEncoder:
 
     def _encode(self, data, offsets):
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == 0x20) & ~_UNSAFE[data[1:]] if len(data) > 1 else False
+        if len(data) > 1:
+            cut[:-2] = (data[:-1] == 0x20) & ~_UNSAFE[data[1:]]
+            cut[1:-1] |= _LETTER[data[:-1]] & _OTHER[data[1:]]
         cut[offsets] = True
         cut[-1] = False
         starts = np.flatnonzero(cut)
