@@ -17,10 +17,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from venuecast.llm.columnar import chunks, ranges, span_hashes, text_bytes
+from venuecast.llm.columnar import LOWER, chunks, span_hashes, text_bytes
 
-# Distinct pieces whose ids a task remembers.
-REMEMBERED = 1_000_000
+# Distinct pieces whose ids a task remembers, slots of their hash table (a power
+# of two), and room for their ids. What does not fit starts the memory anew.
+REMEMBERED, SLOTS, ID_ROOM = 1_000_000, 1 << 21, 6_000_000
+# Small enough for the numpy columns of a chunk to stay in a core's cache.
+CHUNK = 1 << 17
 # First bytes of characters after which a cut might fall inside white space:
 # ASCII white space and controls, and those that begin Unicode blanks.
 _UNSAFE = np.zeros(256, bool)
@@ -42,20 +45,23 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        # Texts that the tokenizer lowers anyway have fewer distinct pieces lowered.
+        self.lowers = '"Lowercase"' in vocabulary[:vocabulary.find('"model"')]
         self._forget()
 
     def _forget(self):
-        self.known = np.zeros(0, np.uint64)
-        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.keys, self.entries = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32)
+        self.starts, self.counts = np.zeros(REMEMBERED, np.int32), np.zeros(REMEMBERED, np.int32)
+        self.ids = np.zeros(ID_ROOM, np.uint32)
+        self.known = self.used = 0
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """In chunks of texts: first, last (exclusive), all ids, and the index of
         each text's first id (one more entry than texts)."""
         data, offsets = text_bytes(column)
-        for low, high in chunks(offsets):
-            part = offsets[low:high + 1] - offsets[low]
-            yield low, high, *self._encode(data[offsets[low]:offsets[high]], part)
+        for low, high in chunks(offsets, CHUNK):
+            some = data[offsets[low]:offsets[high]]
+            yield low, high, *self._encode(LOWER[some] if self.lowers else some, offsets[low:high + 1] - offsets[low])
 
     def _encode(self, data, offsets):
         cut = np.zeros(len(data) + 1, bool)
@@ -66,37 +72,60 @@ class PieceEncoder:
         cut[-1] = False
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))[:len(starts)]
-        hashes, first_at, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        hashes = span_hashes(data, starts, ends) | np.uint64(1)
         at = self._find(hashes)
         new = np.flatnonzero(at < 0)
         if len(new):
-            if len(self.known) + len(new) > REMEMBERED:
-                self._forget()
-                new = np.arange(len(hashes))
-            raw = data.tobytes()
-            pieces = [raw[a:b].decode() for a, b in zip(starts[first_at[new]], ends[first_at[new]], strict=True)]
-            self._learn(hashes[new], [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
-            at = self._find(hashes)
-        at = at[which]
+            at = self._learn(data.tobytes(), hashes, starts, ends, at, new)
         n = self.counts[at]
-        ids = self.ids[ranges(self.starts[at], n)]
-        before = np.concatenate([[0], np.cumsum(n)])
-        return ids, before[np.searchsorted(starts, offsets)]
+        before = np.zeros(len(n) + 1, np.int32)
+        np.cumsum(n, out=before[1:])
+        ids = self.ids[np.arange(before[-1], dtype=np.int32) + np.repeat(self.starts[at] - before[:-1], n)]
+        return ids, before[np.searchsorted(starts, offsets)].astype(np.int64)
 
     def _find(self, hashes):
-        if not len(self.known):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, at, -1)
-
-    def _learn(self, hashes, ids):
-        n = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(n.sum()))
-        place = np.searchsorted(self.known, hashes)
-        self.known = np.insert(self.known, place, hashes)
-        self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(n) - n)
-        self.counts = np.insert(self.counts, place, n)
-        self.ids = np.concatenate([self.ids, flat])
+        """Entry of each hash in the table, -1 if it has none."""
+        found = np.full(len(hashes), -1, np.int32)
+        slot = (hashes >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
+        asking = np.arange(len(hashes))
+        while len(asking):
+            key = self.keys[slot]
+            hit = key == hashes[asking]
+            found[asking[hit]] = self.entries[slot[hit]]
+            on = ~hit & (key != 0)
+            asking, slot = asking[on], (slot[on] + 1) & (SLOTS - 1)
+        return found
+
+    def _learn(self, raw, hashes, starts, ends, at, new):
+        """Encode the pieces ``new`` that have no entry; returns all entries."""
+        fresh, first = np.unique(hashes[new], return_index=True)
+        first = new[first]
+        pieces = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        n = np.fromiter(map(len, ids), np.int32, len(ids))
+        total = int(n.sum())
+        if self.known + len(fresh) > REMEMBERED or self.used + total > ID_ROOM:
+            whole = self.known == 0
+            self._forget()
+            if whole:
+                self.starts, self.counts = np.zeros(len(fresh), np.int32), np.zeros(len(fresh), np.int32)
+                self.ids = np.zeros(total, np.uint32)
+            else:
+                return self._learn(raw, hashes, starts, ends, at, np.arange(len(hashes)))
+        entries = np.arange(self.known, self.known + len(fresh), dtype=np.int32)
+        self.starts[entries] = self.used + np.cumsum(n) - n
+        self.counts[entries] = n
+        self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(ids), np.uint32, total)
+        self.known, self.used = self.known + len(fresh), self.used + total
+        slot = (fresh >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
+        while len(fresh):
+            free = self.keys[slot] == 0
+            self.keys[slot[free]] = fresh[free]
+            own = self.keys[slot] == fresh
+            self.entries[slot[own]] = entries[own]
+            fresh, entries, slot = fresh[~own], entries[~own], (slot[~own] + 1) & (SLOTS - 1)
+        at[new] = self._find(hashes[new])
+        return at
 
 
 def read_vocabulary(path: str) -> str:

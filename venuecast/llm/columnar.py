@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -95,7 +95,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and for each text the index
     of its first word (one more entry than texts). A-Z are lowered."""
-    data = _LOWER[data]
+    data = LOWER[data]
     in_word = np.zeros(len(data) + 2, bool)
     in_word[1:-1] = inside[data]
     borders = np.zeros(len(data) + 1, bool)

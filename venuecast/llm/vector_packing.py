@@ -21,7 +21,7 @@ from venuecast.llm.chunk_tokens import PieceEncoder, read_vocabulary
 from venuecast.sources.tables import read_table
 
 # Examples that compete for a sequence at a time.
-POOL = 4096
+POOL = 1024
 # A rest of fewer tokens than this is padded, not filled with a cut example.
 LEAST_CUT = 16
 
