@@ -32,7 +32,11 @@ from pyspark.sql import functions as F
 
 from venuecast.sources.tables import materialize, remove_path, scratch_path
 
-MAX_BUCKETS = 10000
+# Buckets cut at approximate quantiles. Where more are needed for the number of
+# donors, rows are ranked within these and split further.
+QUANTILE_BUCKETS = 10000
+# Observed rows among which a starting value is drawn.
+START_POOL = 1000
 
 
 def _normal_equations(df: DataFrame, y: str, xs: list[str]):
@@ -59,6 +63,16 @@ def _normal_equations(df: DataFrame, y: str, xs: list[str]):
     return [float(b) for b in beta]
 
 
+def _split_buckets(bucketed: DataFrame, key: str, miss: str, donors: int) -> DataFrame:
+    """Cut each bucket ``_b`` by rank of ``_s`` into parts of ``donors``
+    observed rows (the last part has up to twice as many)."""
+    within = Window.partitionBy("_b")
+    seen = F.count_if(~F.col(miss)).over(within.orderBy("_s", key).rowsBetween(Window.unboundedPreceding, 0))
+    parts = F.greatest(F.lit(1), F.floor(F.count_if(~F.col(miss)).over(within) / donors))
+    part = F.least(F.floor(F.greatest(seen - 1, F.lit(0)) / donors), parts - 1)
+    return bucketed.withColumn("_part", part / parts).withColumn("_b", F.col("_b") + F.col("_part")).drop("_part")
+
+
 def _draw(base: DataFrame, key: str, col: str, miss: str, score, donors: int,
           seed: int, n_obs: int) -> DataFrame:
     """Replace ``col`` on rows flagged ``miss`` by a donor value drawn from
@@ -66,9 +80,11 @@ def _draw(base: DataFrame, key: str, col: str, miss: str, score, donors: int,
     scored = base.withColumn("_s", F.lit(0.0) if score is None else score)
     observed = scored.filter(~F.col(miss))
     if score is None:
-        bucketed = scored.withColumn("_b", F.lit(0.0))
+        pools = max(1, n_obs // START_POOL)
+        bucketed = scored.withColumn("_b", F.pmod(F.xxhash64(F.lit(seed), F.col(key).cast("string")), F.lit(pools)).cast("double"))
     else:
-        nb = int(max(1, min(MAX_BUCKETS, n_obs // max(1, donors))))
+        wanted = max(1, n_obs // max(1, donors))
+        nb = int(min(QUANTILE_BUCKETS, wanted))
         probs = [i / nb for i in range(1, nb)]
         cuts = observed.approxQuantile("_s", probs, 1.0 / (4 * nb)) if probs else []
         cuts = sorted(set(c for c in cuts if c is not None))[1:]
@@ -78,6 +94,8 @@ def _draw(base: DataFrame, key: str, col: str, miss: str, score, donors: int,
                                   handleInvalid="keep").transform(scored)
         else:
             bucketed = scored.withColumn("_b", F.lit(0.0))
+        if wanted > nb:
+            bucketed = _split_buckets(bucketed, key, miss, donors)
     h = F.xxhash64(F.col(key).cast("string"), F.lit(seed))
     obs = bucketed.filter(~F.col(miss))
     pool = obs.select("_b", F.col(col).alias("_dv"),

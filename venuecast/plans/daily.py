@@ -69,13 +69,9 @@ def add_dynamics(days: DataFrame, entity: str = "business_id", order: str = "dat
 def require_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Fail the job if any key column holds a null (checked lazily, in the
     same pass that produces the rows)."""
-    bad = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        bad = cond if bad is None else (bad | cond)
-    return df.withColumn(
-        "_key_ok", F.when(bad, F.raise_error(F.lit(f"null in key columns {keys}"))).otherwise(F.lit(True))
-    ).drop("_key_ok")
+    return df.withColumns({
+        k: F.coalesce(F.col(k), F.raise_error(F.lit(f"null in key column {k}")).cast(df.schema[k].dataType))
+        for k in keys})
 
 
 def build_daily_features(spark: SparkSession, data_dir: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from venuecast.operators.impute import impute_pmm
 from venuecast.operators.profile import null_profile
-from venuecast.plans.venues import DEFAULT_CITY, FLAG_ATTRIBUTES, clean_venue_attributes
+from venuecast.plans.venues import DEFAULT_CITY, FLAG_ATTRIBUTES, clean_venue_attributes, extract_restaurants
 from venuecast.plans.weather import DEFAULT_STATION, WEATHER_COLUMNS, impute_weather, weather_days
 
 # The eight service and price columns completed by chained equations.
@@ -38,6 +38,15 @@ def build_static_venues(spark: SparkSession, data_dir: str, city: str = DEFAULT_
     return impute_pmm(base, "business_id", STATIC_IMPUTED, sweeps=sweeps, seed=seed).select(*STATIC_COLUMNS)
 
 
+def static_venue_names(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Name, place and rating of each restaurant, as stored, beside its labelled
+    and imputed attributes. Key business_id."""
+    named = extract_restaurants(spark, data_dir, city).select(
+        "business_id", "name", "city", "state", "categories", "stars", F.col("review_count").cast("int").alias("review_count"),
+        F.col("is_open").cast("int").alias("is_open"), "latitude", "longitude")
+    return named.join(build_static_venues(spark, data_dir, city), "business_id")
+
+
 def _audit(before: DataFrame, after: DataFrame, cols: list[str], table: str) -> DataFrame:
     b = null_profile(before, cols).select("variable", F.col("share_missing").alias("share_before"))
     a = null_profile(after, cols).select("variable", F.col("share_missing").alias("share_after"))

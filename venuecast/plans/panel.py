@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from venuecast.functions.dates import weekday_name
 from venuecast.functions.text import any_substring
-from venuecast.operators.dynamics import run_lengths
+from venuecast.operators.dynamics import entity_window, run_lengths, running_sum, trailing_mean_partial
 from venuecast.operators.metrics import auc
 from venuecast.operators.quantiles import grouped_quantiles, iqr_flags, quantiles
 from venuecast.operators.sample import capped_sample, stratified_split_flags
+from venuecast.plans.checkins import TRUE_DAILY_CHECKINS_SQL, true_daily_checkins
 from venuecast.plans.daily import BUILD_DAILY_FEATURES_SQL, build_daily_features
 from venuecast.plans.venues import CLEAN_VENUE_ATTRIBUTES_SQL, DEFAULT_CITY, clean_venue_attributes
 from venuecast.plans.weather import BUILD_WEATHER_CONTEXT_SQL, build_weather_context
@@ -113,6 +114,19 @@ def non_dining_rows(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY
     return daily.join(attrs, "business_id", "left").filter(any_substring(c, NON_DINING)).count()
 
 
+def panel_checkin_counts(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """True daily check-in counts on the panel, with their mean over this and up
+    to six earlier days with check-ins and their running total; 0 on panel days
+    without a check-in. Key (business_id, date)."""
+    along = entity_window("business_id", "date")
+    series = true_daily_checkins(spark, data_dir).select("business_id", F.col("checkin_date").alias("date"), "n_checkins")
+    counted = series.select("business_id", "date", F.col("n_checkins").alias("daily_checkins_count"),
+                            trailing_mean_partial("n_checkins", along).alias("roll_checkins_7d_count"),
+                            running_sum("n_checkins", along).alias("cum_checkins_count"))
+    days = build_panel(spark, data_dir, city).select("business_id", "date")
+    return days.join(counted, ["business_id", "date"], "left").fillna(0)
+
+
 def panel_outlier_flags(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Two-sided 1.5 IQR flags of daily reviews and check-ins per panel row."""
     p = build_panel(spark, data_dir, city).select("business_id", "date", "daily_review_count",
@@ -438,3 +452,13 @@ a AS (SELECT variable, (SUM(CASE WHEN y_target = 1 THEN rk ELSE 0 END) - SUM(y_t
 b AS (SELECT variable, auc, greatest(auc, 1 - auc) AS auc_abs FROM a)
 SELECT variable, auc, auc_abs, CAST(ROW_NUMBER() OVER (ORDER BY auc_abs DESC NULLS LAST, variable) AS INTEGER) AS rank FROM b
 """
+
+PANEL_CHECKIN_COUNTS_SQL = f"""
+WITH s AS (SELECT business_id, checkin_date AS date, n_checkins AS n,
+                  AVG(n_checkins) OVER (PARTITION BY business_id ORDER BY checkin_date ROWS 6 PRECEDING) AS roll,
+                  SUM(n_checkins) OVER (PARTITION BY business_id ORDER BY checkin_date) AS total
+           FROM ({TRUE_DAILY_CHECKINS_SQL}))
+SELECT p.business_id, p.date, COALESCE(n, 0) AS daily_checkins_count, COALESCE(roll, 0) AS roll_checkins_7d_count,
+       CAST(COALESCE(total, 0) AS BIGINT) AS cum_checkins_count
+FROM ({BUILD_PANEL_SQL}) p LEFT JOIN s ON s.business_id = p.business_id AND s.date = p.date
+"""

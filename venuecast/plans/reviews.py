@@ -117,14 +117,14 @@ def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewer table, or an empty one with the same schema when absent."""
-    if has_table(data_dir, "reviewers"):
+    if has_table(spark, data_dir, "reviewers"):
         return read_table(spark, data_dir, "reviewers")
     return spark.createDataFrame([], REVIEWER_SCHEMA)
 
 
 def reviewer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row saying whether the reviewer table was available."""
-    present = has_table(data_dir, "reviewers")
+    present = has_table(spark, data_dir, "reviewers")
     return spark.createDataFrame(
         [("reviewers", present, None if present else "reviewer table absent; defaults used")],
         "source string, available boolean, note string")
@@ -201,6 +201,29 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(key_audit(search, ["business_id", "date"], "search_weekly")))
 
 
+def restated_days(spark: SparkSession, data_dir: str, cutoff: str = "2021-07-01 00:00:00") -> DataFrame:
+    """Venue-days whose number of reviews or mean rating differs between the
+    rows that landed before ``cutoff`` (UTC) and all rows, each review counted
+    once with its latest delivery. Key (business_id, day)."""
+    raw = read_table(spark, data_dir, "reviews").select("review_id", "business_id", "stars", "date", "landed_at")
+    row = F.struct("landed_at", "business_id", "date", "stars")
+    early = F.col("landed_at") < F.lit(cutoff + "+00:00").cast("timestamp")
+    # One aggregate finds the latest delivery in both versions.
+    latest = raw.groupBy("review_id").agg(F.max(F.when(early, row)).alias("before"), F.max(row).alias("after"))
+    version = F.explode(F.array(*[F.struct(F.lit(v).alias("version"), F.col(v).alias("row")) for v in ("before", "after")]))
+    rows = latest.select(version.alias("v")).where("v.row is not null").select("v.version", "v.row.*")
+    day = F.try_to_date(F.substring(F.trim("date"), 1, 10), "yyyy-MM-dd")
+    counted = rows.withColumn("day", day).where("day is not null").groupBy("business_id", "day").agg(*[
+        a for v in ("before", "after") for a in (
+            F.count_if(F.col("version") == v).alias(f"n_{v}"),
+            F.avg(F.when(F.col("version") == v, F.col("stars"))).alias(f"stars_{v}"))])
+    same = (F.col("n_before") == F.col("n_after")) & F.coalesce(
+        F.abs(F.col("stars_before") - F.col("stars_after")) < 1e-9, F.col("stars_before").isNull() & F.col("stars_after").isNull())
+    change = F.when(F.col("n_before") == 0, "new").when(F.col("n_after") == 0, "removed").otherwise("changed")
+    return counted.where(~same).select("business_id", "day", "n_before", "n_after", "stars_before", "stars_after",
+                                       change.alias("change"))
+
+
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review table after merging every delivery by review_id, latest
     landed_at winning. Batch form of the streaming merge in
@@ -228,6 +251,21 @@ FROM l WHERE rn = 1
 """
 
 
+RESTATED_DAYS_SQL = """
+WITH r AS (SELECT *, landed_at < TIMESTAMP '2021-07-01 00:00:00' AS early FROM reviews),
+latest AS (
+  SELECT v, business_id, try_strptime(trim(date)[:10], '%Y-%m-%d')::DATE AS day, stars FROM (
+    SELECT *, row_number() OVER (PARTITION BY v, review_id ORDER BY landed_at DESC, business_id DESC NULLS LAST,
+                                 date DESC NULLS LAST, stars DESC NULLS LAST) AS k
+    FROM (SELECT 'after' AS v, * FROM r UNION ALL SELECT 'before', * FROM r WHERE early)) WHERE k = 1),
+d AS (SELECT business_id, day, count(*) FILTER (v = 'before') AS n_before, count(*) FILTER (v = 'after') AS n_after,
+             avg(stars) FILTER (v = 'before') AS stars_before, avg(stars) FILTER (v = 'after') AS stars_after
+      FROM latest WHERE day IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN n_before = 0 THEN 'new' WHEN n_after = 0 THEN 'removed' ELSE 'changed' END AS change FROM d
+WHERE n_before <> n_after OR (stars_before IS NULL) <> (stars_after IS NULL) OR abs(stars_before - stars_after) >= 1e-9
+"""
+
+
 def _iqr_sql(col: str) -> str:
     return (f"CASE WHEN c.{col} IS NULL THEN NULL WHEN c.{col} < q.{col}[1] - 1.5 * (q.{col}[2] - q.{col}[1]) "
             f"OR c.{col} > q.{col}[2] + 1.5 * (q.{col}[2] - q.{col}[1]) THEN 1 ELSE 0 END AS outlier_{col}")

@@ -25,10 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def has_table(data_dir: str, name: str) -> bool:
-    return os.path.exists(table_path(data_dir, name))
-
-
 def has_path(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -36,6 +32,11 @@ def has_path(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an optional input table is present, on any file system."""
+    return has_path(spark, table_path(data_dir, name))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder (a table written as part files)."""
     jvm = spark.sparkContext._jvm
@@ -75,17 +76,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
-
-    Used by iterative jobs (imputation sweeps, stepwise selection) so that
-    the plan does not grow with the number of iterations and lost executors
-    recompute from the checkpoint, not from the raw inputs.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (a folder under the shared
     folder) and return a DataFrame reading it back.
