@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from venuecast.llm.columnar import LOWER, chunks, span_hashes, text_bytes
+from venuecast.llm.columnar import LOWER, chunks, ranges, span_hashes, text_bytes
 
 # Distinct pieces whose ids a task remembers, slots of their hash table (a power
 # of two), and room for their ids. What does not fit starts the memory anew.
@@ -47,8 +47,41 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         # Texts that the tokenizer lowers anyway have fewer distinct pieces lowered.
         self.lowers = '"Lowercase"' in vocabulary[:vocabulary.find('"model"')]
+        self._plain_words()
         self._forget()
 
+    def _plain_words(self):
+        """A copy of the tokenizer without the steps before its merges, for
+        pieces of ASCII letters, which those steps leave alone; ``blank`` is how
+        it writes a leading blank. Not used where the two differ on a probe."""
+        self.words, self.blank = Tokenizer(self.tokenizer.model), None
+        probe = ["word", "Thereupon", "xqzjk"] if not self.lowers else ["word", "thereupon", "xqzjk"]
+        for blank in ("", "\u0120"):
+            if all(self.tokenizer.encode(before + w, add_special_tokens=False).ids
+                   == self.words.encode(written + w, add_special_tokens=False).ids
+                   for w in probe for before, written in (("", ""), (" ", blank))):
+                self.blank = blank
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the pieces, and the number of each piece's ids."""
+        n = np.zeros(len(pieces), np.int32)
+        plain = np.array([self.blank is not None and p.isascii() and (p[1:] if p[:1] == " " else p).isalpha() for p in pieces], bool)
+        simple, other = np.flatnonzero(plain), np.flatnonzero(~plain)
+        found = self.tokenizer.encode_batch_fast([pieces[k] for k in other], add_special_tokens=False)
+        ids = [e.ids for e in found]
+        n[other] = [len(i) for i in ids]
+        groups = [simple[k:k + 1000] for k in range(0, len(simple), 1000)]
+        written = [[self.blank + pieces[k][1:] if pieces[k][0] == " " else pieces[k] for k in group] for group in groups]
+        for group, e in zip(groups, self.words.encode_batch(written, is_pretokenized=True, add_special_tokens=False), strict=True):
+            n[group] = np.bincount(np.array(e.word_ids, np.int64), minlength=len(group))
+            ids.append(e.ids)
+        order = np.concatenate([other, simple])
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(n.sum()))
+        ends = np.cumsum(n[order])
+        starts = np.empty(len(pieces), np.int64)
+        starts[order] = ends - n[order]
+        return flat[ranges(starts, n)], n
+
     def _forget(self):
         self.keys, self.entries = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32)
         self.starts, self.counts = np.zeros(REMEMBERED, np.int32), np.zeros(REMEMBERED, np.int32)
@@ -101,8 +134,7 @@ class PieceEncoder:
         fresh, first = np.unique(hashes[new], return_index=True)
         first = new[first]
         pieces = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        n = np.fromiter(map(len, ids), np.int32, len(ids))
+        ids, n = self._encode_pieces(pieces)
         total = int(n.sum())
         if self.known + len(fresh) > REMEMBERED or self.used + total > ID_ROOM:
             whole = self.known == 0
@@ -115,7 +147,7 @@ class PieceEncoder:
         entries = np.arange(self.known, self.known + len(fresh), dtype=np.int32)
         self.starts[entries] = self.used + np.cumsum(n) - n
         self.counts[entries] = n
-        self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(ids), np.uint32, total)
+        self.ids[self.used:self.used + total] = ids
         self.known, self.used = self.known + len(fresh), self.used + total
         slot = (fresh >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
         while len(fresh):

@@ -22,7 +22,7 @@ from venuecast.sources.tables import read_table, scratch_path
 
 # Token ids after which a segment ends (a longer document has its own).
 SEGMENT_TOKENS = 1 << 20
-_KEYS_PER_BUCKET = 4
+_KEYS_PER_BUCKET = 2
 
 SEGMENT = ("first_key long, last_key long, n_tokens long, width int, payload binary, keys array<long>, "
            "places array<int>, seeds array<int>, slots array<int>, prints array<int>")
@@ -37,7 +37,7 @@ def _print(keys: np.ndarray) -> np.ndarray:
 
 
 def perfect_hash(keys: np.ndarray) -> np.ndarray:
-    """Seeds, one per bucket of about four keys, that send distinct keys to
+    """Seeds, one per bucket of about two keys, that send distinct keys to
     distinct slots 0 .. n-1. Large buckets look for a seed that hits only free
     slots; a bucket of one key stores its slot itself, as a negative number."""
     n = len(keys)
