@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuecast.llm.chunk_tokens import PieceEncoder, read_vocabulary
+from venuecast.llm.columnar import ranges
 from venuecast.sources.tables import read_table
 
 # Examples that compete for a sequence at a time.
@@ -40,41 +41,44 @@ def pack(lengths: np.ndarray, loss_free: np.ndarray, limits: Limits) -> np.ndarr
 
     ``loss_free`` is the number of leading tokens of each example that bear no
     loss. Every token is in exactly one row; offsets are gapless in a sequence."""
-    start = np.zeros(len(lengths), np.int64)
-    left = lengths.astype(np.int64)
-    free = loss_free.astype(np.int64)
-    scale = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-    rows = []
-    sequence = -1
-    remaining = np.zeros(3)
-    demand = np.stack([left, np.ones_like(left), np.maximum(left - free, 0)], axis=1)
-    open_ = np.flatnonzero(left > 0)
-    placed = 0
-    while len(open_) > placed:
-        if placed > len(open_) // 2:
-            open_, placed = open_[left[open_] > 0], 0
-        need = demand[open_]
-        fits = (need <= remaining).all(axis=1) & (left[open_] > 0)
-        if fits.any():
-            gain = np.where(fits, (need / scale) @ (remaining / scale), -1)
-            x = open_[gain.argmax()]
+    left, free = lengths.astype(np.int64), loss_free.astype(np.int64)
+    # Whole sequences of a long example need no choice.
+    whole = left // limits.tokens if limits.loss_tokens >= limits.tokens else np.zeros_like(left)
+    example = np.repeat(np.arange(len(left)), whole)
+    start = ranges(np.zeros_like(whole), whole) * limits.tokens
+    full = np.stack([example, start, np.full_like(start, limits.tokens), np.arange(len(start)), np.zeros_like(start)], axis=1)
+    start = whole * limits.tokens
+    left = left - start
+    free = np.maximum(free - start, 0)
+    loss = np.maximum(left - free, 0)
+    tokens_left = segments_left = loss_left = 0
+    sequence, rows, waiting = len(full) - 1, [], int((left > 0).sum())
+    while waiting:
+        x = -1
+        if segments_left:
+            # The segment's share of the dot product is the same for all.
+            gain = left * (tokens_left / limits.tokens**2) + loss * (loss_left / limits.loss_tokens**2)
+            gain[(left > tokens_left) | (loss > loss_left) | (left == 0)] = -1
+            x = int(gain.argmax())
             size = int(left[x])
-        elif remaining[0] >= LEAST_CUT and remaining[1] >= 1 and remaining[2] >= 1:
-            x = open_[left[open_].argmax()]
-            size = int(min(left[x], remaining[0], remaining[2] + max(free[x], 0)))
-        else:
+            if gain[x] < 0:
+                x = -1
+                if tokens_left >= LEAST_CUT and loss_left:
+                    x = int(left.argmax())
+                    size = int(min(left[x], tokens_left, loss_left + free[x]))
+        if x < 0:
             sequence += 1
-            remaining = np.array([limits.tokens, limits.segments, limits.loss_tokens])
+            tokens_left, segments_left, loss_left = limits.tokens, limits.segments, limits.loss_tokens
             continue
-        loss = max(0, size - max(0, free[x]))
-        rows.append((x, start[x], size, sequence, limits.tokens - remaining[0]))
-        remaining = remaining - [size, 1, loss]
+        rows.append((x, start[x], size, sequence, limits.tokens - tokens_left))
+        tokens_left, segments_left = tokens_left - size, segments_left - 1
+        loss_left -= max(0, size - int(free[x]))
         start[x] += size
         left[x] -= size
         free[x] = max(0, free[x] - size)
-        demand[x] = left[x], 1, max(0, left[x] - free[x])
-        placed += left[x] == 0
-    return np.array(rows, np.int64).reshape(-1, 5)
+        loss[x] = max(0, left[x] - free[x])
+        waiting -= left[x] == 0
+    return np.concatenate([full, np.array(rows, np.int64).reshape(-1, 5)])
 
 
 def pack_texts(frame: DataFrame, vocabulary: str, end_id: int, key: str = "doc_id", text: str = "text",
