@@ -13,7 +13,7 @@ from venuecast.llm.language_mixture import fit_languages, identify_languages
 from venuecast.llm.license_diagonals import find_licenses
 from venuecast.llm.near_duplicates import near_duplicates
 from venuecast.llm.star_components import components
-from venuecast.llm.toxicity_chain import fit_chain, predict_chain
+from venuecast.llm.toxicity_chain import RIDGE, fit_chain, fit_logistic, predict_chain
 
 SCHEMA = "doc_id long, text string"
 # Invented sentences in two languages.
@@ -61,6 +61,16 @@ def test_toxicity_chain_on_held_out_rows(spark):
     assert not any(r.is_toxic for r in predict_chain(spark.createDataFrame(asked, schema), none).collect())
 
 
+def test_logistic_fit_reaches_the_minimum_on_separated_rows():
+    y = np.arange(150) % 10 == 0
+    for copies in (1, 2, 8):
+        x = np.repeat(y[:, None], copies, axis=1).astype(np.float32)
+        w = fit_logistic(x, y.astype(float))
+        p = 1 / (1 + np.exp(-(x @ w[:-1] + w[-1])))
+        assert np.abs(x.T @ (y - p) - RIDGE * w[:-1]).max() < 1e-2 and abs((y - p).sum()) < 1e-2
+        assert p[y].min() > 0.5 > p[~y].max()
+
+
 def test_components_match_union_find(spark):
     draw = random.Random(4)
     edges = [(draw.randrange(300), draw.randrange(300)) for _ in range(200)] + [(k, k + 1) for k in range(1000, 1030)] + [(5, 5), (None, 3)]

@@ -44,19 +44,34 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 12) -> np.ndarray:
-    """Ridge logistic regression by Newton steps; the last weight is the constant."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Ridge logistic regression by Newton steps; the last weight is the constant.
+
+    A step that does not lower the loss is halved: where a few words separate
+    the labels, whole steps would overshoot and end far from the minimum."""
     x = np.column_stack([x, np.ones(len(x), x.dtype)])
     w = np.zeros(x.shape[1])
     share = np.clip(y.mean() if len(y) else 0.5, 1e-4, 1 - 1e-4)
     w[-1] = np.log(share / (1 - share))
     ridge = np.full(len(w), RIDGE)
     ridge[-1] = 1e-6
+
+    def loss(w):
+        z = x @ w
+        return np.logaddexp(0, z).sum() - y @ z + ridge @ w**2 / 2
+
+    now = loss(w)
     for _ in range(steps):
         p = _sigmoid(x @ w)
         curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.solve(curve, x.T @ (y - p) - ridge * w)
-        w = w + step
+        after = loss(w + step)
+        while after > now and np.abs(step).max() >= 1e-3:
+            step = step / 2
+            after = loss(w + step)
+        if after > now:
+            break
+        w, now = w + step, after
         if np.abs(step).max() < 1e-3:
             break
     return w
