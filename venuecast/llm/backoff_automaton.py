@@ -271,12 +271,11 @@ def score_texts(frame: DataFrame, training, key: str = "doc_id", text: str = "te
     training texts. ``base_score`` is the log10 probability by add-one word
     frequencies alone, ``score`` that by the automaton. Rows of a repeated key
     are scored each for itself.
-
-    ``frame`` is read several times and must give its rows in the same order
-    each time, as a stored table does.
     """
     spark = frame.sparkSession
     placed, size = blocks(frame, key, text, training)
+    # Stored, since a later read of ``frame`` may be split into other blocks.
+    placed = materialize(placed, scratch_path(spark, "blocks"))
     counts = materialize(_count_words(placed), scratch_path(spark, "word-counts"))
     tokens, types = counts.where("first").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     tokens, types = tokens or 0, types or 0
