@@ -31,15 +31,16 @@ def _filtered(docs: DataFrame, decide: Callable[[DataFrame, str], DataFrame]) ->
     return left.select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns, strict=True)])
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Text and row number. Keys may repeat; a stored table's row numbers don't."""
-    return docs.select(F.monotonically_increasing_id().alias("row_number"), "text")
+def _without(spark: SparkSession, docs: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose ``row_number`` is in ``found(texts)``.
 
-
-def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``docs`` without the rows of these numbers."""
-    def others(frame: DataFrame, _: str) -> DataFrame:
-        return frame.withColumn("row_number", F.monotonically_increasing_id()).join(rows, "row_number", "left_anti")
+    Keys may repeat, so rows are told apart by number. The numbers are stored
+    with the rows: a second read of ``docs`` may be split in another way, once
+    executors were lost or added, and would number them differently."""
+    def others(frame: DataFrame, text: str) -> DataFrame:
+        stored = materialize(frame.withColumn("row_number", F.monotonically_increasing_id()), scratch_path(spark, "numbered"))
+        texts = stored.select("row_number", F.col(text).alias("text"))
+        return stored.join(found(texts).select("row_number"), "row_number", "left_anti")
 
     return _filtered(docs, others)
 
@@ -62,14 +63,13 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: five-word shingles,
     similarity of at least 0.8."""
-    groups = near_duplicates(_numbered(docs), key="row_number")
-    return _without(docs, groups.where("not kept").select("row_number"))
+    return _without(spark, docs, lambda texts: near_duplicates(texts, key="row_number").where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents without a passage of ten words of a benchmark item."""
-    found = contamination(_numbered(docs), read_table(spark, sf_dir, "benchmark"), key="row_number")
-    return _without(docs, found.where("contaminated").select("row_number"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _without(spark, docs, lambda texts: contamination(texts, benchmark, key="row_number").where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
