@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 from venuecast.llm.columnar import LOWER, chunks, ranges, span_hashes, text_bytes
 
-# Distinct pieces whose ids a task remembers, slots of their hash table (a power
+# Distinct pieces whose ids a worker remembers, slots of their hash table (a power
 # of two), and room for their ids. What does not fit starts the memory anew.
 REMEMBERED, SLOTS, ID_ROOM = 1_000_000, 1 << 21, 6_000_000
 # Small enough for the numpy columns of a chunk to stay in a core's cache.
@@ -160,6 +161,13 @@ class PieceEncoder:
         return at
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> PieceEncoder:
+    """The encoder of this Python worker. Tasks that run in the same worker, one
+    after another, share its memory of pieces."""
+    return PieceEncoder(vocabulary)
+
+
 def read_vocabulary(path: str) -> str:
     """The content of a tokenizer file, read where the job starts (a few MB) and
     sent to the tasks, so executors need no copy."""

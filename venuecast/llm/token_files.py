@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from venuecast.llm.chunk_tokens import PieceEncoder, read_vocabulary
+from venuecast.llm.chunk_tokens import read_vocabulary, shared_encoder
 from venuecast.llm.columnar import mix, ranges
 from venuecast.sources.tables import read_table, scratch_path
 
@@ -97,7 +97,7 @@ def write_token_files(frame: DataFrame, path: str, vocabulary: str, end_id: int,
     each other, ordered by text. Rows without a key are left out."""
 
     def encode(batches):
-        encoder = PieceEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         held, waiting = [], 0
 
         def close():

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuecast.llm.chunk_tokens import PieceEncoder, read_vocabulary
+from venuecast.llm.chunk_tokens import read_vocabulary, shared_encoder
 from venuecast.llm.columnar import ranges
 from venuecast.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def pack_texts(frame: DataFrame, vocabulary: str, end_id: int, key: str = "doc_i
     columns = [F.col(key).cast("long"), F.col(text), *([F.col(prompt)] if prompt else [])]
 
     def place(batches):
-        encoder = PieceEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         base, pool, waiting = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
             free = [np.diff(f) for *_, f in encoder.encode(batch.column(2))] if prompt else []
