@@ -164,7 +164,8 @@ class PieceEncoder:
 @lru_cache(maxsize=1)
 def shared_encoder(vocabulary: str) -> PieceEncoder:
     """The encoder of this Python worker. Tasks that run in the same worker, one
-    after another, share its memory of pieces."""
+    after another, share its memory of pieces, about 100 MB that stay taken. Jobs
+    followed by others that need the room make a ``PieceEncoder`` per task."""
     return PieceEncoder(vocabulary)
 
 
