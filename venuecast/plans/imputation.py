@@ -47,7 +47,8 @@ def static_venue_names(spark: SparkSession, data_dir: str, city: str = DEFAULT_C
     return named.join(build_static_venues(spark, data_dir, city), "business_id")
 
 
-def _audit(before: DataFrame, after: DataFrame, cols: list[str], table: str) -> DataFrame:
+def missing_shares(before: DataFrame, after: DataFrame, cols: list[str], table: str) -> DataFrame:
+    """Share of nulls per column in two versions of a table."""
     b = null_profile(before, cols).select("variable", F.col("share_missing").alias("share_before"))
     a = null_profile(after, cols).select("variable", F.col("share_missing").alias("share_after"))
     return b.join(a, "variable").select(F.lit(table).alias("table_name"), "variable",
@@ -68,5 +69,5 @@ def imputation_audit(spark: SparkSession, data_dir: str, city: str = DEFAULT_CIT
         static_job = pool.submit(build_static_venues, spark, data_dir, city, sweeps, seed)
         weather_job = pool.submit(impute_weather, spark, data_dir, station, city, sweeps, seed)
         static_after, weather_after = static_job.result(), weather_job.result()
-    return (_audit(static_before, static_after, STATIC_IMPUTED, "static")
-            .unionByName(_audit(weather_before, weather_after, WEATHER_COLUMNS, "weather")))
+    return (missing_shares(static_before, static_after, STATIC_IMPUTED, "static")
+            .unionByName(missing_shares(weather_before, weather_after, WEATHER_COLUMNS, "weather")))

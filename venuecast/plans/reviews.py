@@ -3,7 +3,7 @@ enrichment, friend counts and key audits."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,15 +104,19 @@ def invalid_text_count(spark: SparkSession, data_dir: str, city: str = DEFAULT_C
     return latest.filter(F.col("text").isNotNull() & ~F.is_valid_utf8("text")).count()
 
 
+def rejection_reason() -> Column:
+    """The first check that a raw review row fails (null when accepted):
+    bad_date, bad_stars, no_user."""
+    stars = F.col("stars")
+    return (F.when(parse_timestamp("date").isNull(), "bad_date")
+            .when(stars.isNull() | (stars < 1) | (stars > 5), "bad_stars")
+            .when(F.col("user_id").isNull(), "no_user"))
+
+
 def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw review row with the first failing check as ``reason``
-    (null when accepted): bad_date, bad_stars, no_user."""
+    """Every raw review row with its ``rejection_reason`` as ``reason``."""
     r = read_table(spark, data_dir, "reviews")
-    stars = F.col("stars")
-    reason = (F.when(parse_timestamp("date").isNull(), "bad_date")
-              .when(stars.isNull() | (stars < 1) | (stars > 5), "bad_stars")
-              .when(F.col("user_id").isNull(), "no_user"))
-    return r.select("review_id", "business_id", "landed_at", reason.alias("reason"))
+    return r.select("review_id", "business_id", "landed_at", rejection_reason().alias("reason"))
 
 
 def reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +231,7 @@ def restated_days(spark: SparkSession, data_dir: str, cutoff: str = "2021-07-01
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review table after merging every delivery by review_id, latest
     landed_at winning. Batch form of the streaming merge in
-    ``venuecast.streaming.feed``; both give the same table."""
+    ``venuecast.streaming.feeds.merge_review_feed``; both give the same table."""
     return latest_per_key(read_table(spark, data_dir, "reviews").select(*REVIEW_COLUMNS),
                           tiebreak=REVIEW_TIEBREAK)
 

@@ -22,7 +22,7 @@ from venuecast.operators.joins import join_lookup
 from venuecast.functions.text import WORD_PATTERN
 from venuecast.plans.reviews import CLEAN_REVIEW_ROWS_SQL, clean_review_rows, restaurant_reviews
 from venuecast.plans.venues import DEFAULT_CITY, EXTRACT_RESTAURANTS_SQL
-from venuecast.sources.tables import read_table
+from venuecast.sources.tables import read_table, write_table
 
 VALENCE = "valence"
 DOMAIN = "domain"
@@ -201,12 +201,9 @@ def summarise_hybrid(scores: DataFrame) -> DataFrame:
 
 def write_hybrid_sentiment(spark: SparkSession, data_dir: str, out_dir: str,
                            city: str = DEFAULT_CITY) -> None:
-    """Write the per-review index and its one-row summary as Parquet."""
-    scores = hybrid_sentiment_index(spark, data_dir, city)
-    scores.write.mode("overwrite").parquet(f"{out_dir}/review_sentiment")
-    written = spark.read.parquet(f"{out_dir}/review_sentiment")
-    summarise_hybrid(written).write.mode("overwrite").parquet(
-        f"{out_dir}/review_sentiment_summary")
+    """Write the per-review index and its one-row summary as new tables."""
+    written = write_table(hybrid_sentiment_index(spark, data_dir, city), f"{out_dir}/review_sentiment")
+    write_table(summarise_hybrid(written), f"{out_dir}/review_sentiment_summary")
 
 
 def daily_sentiment_kpi(spark: SparkSession, data_dir: str,

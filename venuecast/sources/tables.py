@@ -96,9 +96,8 @@ def remove_path(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` at ``path``, which must not exist yet, and return the stored
+    table."""
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)

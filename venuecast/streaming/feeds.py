@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuecast.functions.dates import parse_day, parse_timestamp
-from venuecast.plans.reviews import latest_per_key
+from venuecast.plans.reviews import REVIEW_COLUMNS, REVIEW_TIEBREAK, latest_per_key
 from venuecast.sources.tables import is_folder, scratch_path, table_path
 
 REVIEW_SCHEMA = T.StructType([
@@ -43,18 +43,22 @@ LANDED_COLUMNS = ["review_id", "business_id", "stars", "date", "landed_at"]
 LATE_AFTER_DAYS = 30
 
 
-def review_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The review feed as a streaming DataFrame (text columns pruned).
+def review_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
+                  columns: list[str] = LANDED_COLUMNS) -> DataFrame:
+    """The review feed as a streaming DataFrame (by default without text).
 
-    A feed written as a folder of part files is streamed file by file; a
-    feed that is a single file is picked out of its folder by name.
+    A micro-batch takes all files that are new, or at most
+    ``files_per_batch``. A feed that is a single file is picked out of its
+    folder by name.
     """
     path = table_path(data_dir, "reviews")
-    reader = spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(REVIEW_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not is_folder(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    return reader.parquet(path).select(*LANDED_COLUMNS)
+    return reader.parquet(path).select(*columns)
 
 
 def land_feed(stream: DataFrame, work_dir: str) -> str:
@@ -74,6 +78,17 @@ def land_feed(stream: DataFrame, work_dir: str) -> str:
     return landed
 
 
+def merge_review_feed(spark: SparkSession, data_dir: str, store_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Merge new deliveries into the review table stored under ``store_dir`` and
+    return that table: the latest delivery of each review. Key review_id.
+
+    A call takes up the feed after the last committed batch. Deliveries are
+    appended and resolved when read, so a batch costs as much as it holds,
+    whatever the size of the table."""
+    landed = land_feed(review_stream(spark, data_dir, files_per_batch, REVIEW_COLUMNS), store_dir)
+    return latest_per_key(spark.read.schema(REVIEW_SCHEMA).parquet(landed).select(*REVIEW_COLUMNS), tiebreak=REVIEW_TIEBREAK)
+
+
 def daily_review_counts(landed: DataFrame) -> DataFrame:
     """Per (business_id, day): distinct reviews (latest delivery each) and
     their mean rating; rows without a valid day are left out."""
