@@ -20,9 +20,11 @@ from tokenizers import Tokenizer
 
 from venuecast.llm.columnar import LOWER, chunks, ranges, span_hashes, text_bytes
 
-# Distinct pieces whose ids a worker remembers, slots of their hash table (a power
-# of two), and room for their ids. What does not fit starts the memory anew.
-REMEMBERED, SLOTS, ID_ROOM = 1_000_000, 1 << 21, 6_000_000
+# Distinct pieces whose ids an encoder remembers, and room for ids per piece. What
+# does not fit starts the memory anew.
+REMEMBERED, IDS_PER_PIECE = 1_000_000, 6
+# Texts whose bytes are laid out at a time.
+ROWS = 1024
 # Small enough for the numpy columns of a chunk to stay in a core's cache.
 CHUNK = 1 << 17
 # First bytes of characters after which a cut might fall inside white space:
@@ -40,8 +42,10 @@ class PieceEncoder:
     """Ids of whole texts, equal to those of ``encode(text,
     add_special_tokens=False)`` with special tokens read as plain text."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, remembered: int = REMEMBERED):
         """``vocabulary``: the content of a tokenizer's JSON file."""
+        # The hash table has a power of two of slots and is at most half full.
+        self.remembered, self.slots = remembered, 1 << (2 * remembered - 1).bit_length()
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -84,18 +88,19 @@ class PieceEncoder:
         return flat[ranges(starts, n)], n
 
     def _forget(self):
-        self.keys, self.entries = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int32)
-        self.starts, self.counts = np.zeros(REMEMBERED, np.int32), np.zeros(REMEMBERED, np.int32)
-        self.ids = np.zeros(ID_ROOM, np.uint32)
+        self.keys, self.entries = np.zeros(self.slots, np.uint64), np.zeros(self.slots, np.int32)
+        self.starts, self.counts = np.zeros(self.remembered, np.int32), np.zeros(self.remembered, np.int32)
+        self.ids = np.zeros(IDS_PER_PIECE * self.remembered, np.uint32)
         self.known = self.used = 0
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """In chunks of texts: first, last (exclusive), all ids, and the index of
         each text's first id (one more entry than texts)."""
-        data, offsets = text_bytes(column)
-        for low, high in chunks(offsets, CHUNK):
-            some = data[offsets[low]:offsets[high]]
-            yield low, high, *self._encode(LOWER[some] if self.lowers else some, offsets[low:high + 1] - offsets[low])
+        for row in range(0, len(column), ROWS):
+            data, offsets = text_bytes(column.slice(row, ROWS))
+            for low, high in chunks(offsets, CHUNK):
+                some = data[offsets[low]:offsets[high]]
+                yield row + low, row + high, *self._encode(LOWER[some] if self.lowers else some, offsets[low:high + 1] - offsets[low])
 
     def _encode(self, data, offsets):
         cut = np.zeros(len(data) + 1, bool)
@@ -120,14 +125,14 @@ class PieceEncoder:
     def _find(self, hashes):
         """Entry of each hash in the table, -1 if it has none."""
         found = np.full(len(hashes), -1, np.int32)
-        slot = (hashes >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
+        slot = (hashes >> np.uint64(20)).astype(np.int64) & (self.slots - 1)
         asking = np.arange(len(hashes))
         while len(asking):
             key = self.keys[slot]
             hit = key == hashes[asking]
             found[asking[hit]] = self.entries[slot[hit]]
             on = ~hit & (key != 0)
-            asking, slot = asking[on], (slot[on] + 1) & (SLOTS - 1)
+            asking, slot = asking[on], (slot[on] + 1) & (self.slots - 1)
         return found
 
     def _learn(self, raw, hashes, starts, ends, at, new):
@@ -137,7 +142,7 @@ class PieceEncoder:
         pieces = [raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
         ids, n = self._encode_pieces(pieces)
         total = int(n.sum())
-        if self.known + len(fresh) > REMEMBERED or self.used + total > ID_ROOM:
+        if self.known + len(fresh) > self.remembered or self.used + total > IDS_PER_PIECE * self.remembered:
             whole = self.known == 0
             self._forget()
             if whole:
@@ -150,13 +155,13 @@ class PieceEncoder:
         self.counts[entries] = n
         self.ids[self.used:self.used + total] = ids
         self.known, self.used = self.known + len(fresh), self.used + total
-        slot = (fresh >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
+        slot = (fresh >> np.uint64(20)).astype(np.int64) & (self.slots - 1)
         while len(fresh):
             free = self.keys[slot] == 0
             self.keys[slot[free]] = fresh[free]
             own = self.keys[slot] == fresh
             self.entries[slot[own]] = entries[own]
-            fresh, entries, slot = fresh[~own], entries[~own], (slot[~own] + 1) & (SLOTS - 1)
+            fresh, entries, slot = fresh[~own], entries[~own], (slot[~own] + 1) & (self.slots - 1)
         at[new] = self._find(hashes[new])
         return at
 

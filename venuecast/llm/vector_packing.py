@@ -25,6 +25,8 @@ from venuecast.sources.tables import read_table
 POOL = 1024
 # A rest of fewer tokens than this is padded, not filled with a cut example.
 LEAST_CUT = 16
+# Distinct pieces of text that a task remembers encoded.
+REMEMBERED = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def pack_texts(frame: DataFrame, vocabulary: str, end_id: int, key: str = "doc_i
     columns = [F.col(key).cast("long"), F.col(text), *([F.col(prompt)] if prompt else [])]
 
     def place(batches):
-        encoder = PieceEncoder(vocabulary)
+        encoder = PieceEncoder(vocabulary, REMEMBERED)
         base, pool, waiting = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
             free = [np.diff(f) for *_, f in encoder.encode(batch.column(2))] if prompt else []
