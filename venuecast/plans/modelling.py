@@ -1,6 +1,7 @@
 """Inferential models of the satisfaction target on the modelling table:
 the full logit coefficient table, stepwise AIC selection and the
-linearity check of continuous predictors."""
+linearity check of continuous predictors; and a stored model that scores later
+days."""
 
 from __future__ import annotations
 
@@ -9,10 +10,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuecast.operators.logit import fit_logits, normal_p, stepwise_aic
-from venuecast.plans.panel import ML_PREDICTORS, build_ml_panel
+from venuecast.operators.logit import INTERCEPT, fit_logits, normal_p, stepwise_aic
+from venuecast.plans.panel import ML_PREDICTORS, build_ml_panel, ml_predictors, panel_rows
 from venuecast.plans.venues import DEFAULT_CITY
-from venuecast.sources.tables import materialize, scratch_path
+from venuecast.sources.tables import materialize, scratch_path, write_table
 
 TARGET = "y_target"
 # Predictors checked for a linear log-odds relation, and the number of
@@ -100,3 +101,48 @@ def logit_linearity_bins(spark: SparkSession, data_dir: str, city: str = DEFAULT
     return g.select("variable", "bin", "n", "events", "x_mean",
                     emp.alias("empirical_logit"),
                     (coef0 + coef1 * F.col("x_mean")).alias("fitted_logit"))
+
+
+def prediction_rows(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Every panel day, rated or not: business_id, date, daily_avg_stars and the
+    predictors as numbers (null where unknown)."""
+    days = panel_rows(spark, data_dir, city).select("business_id", "date", "daily_avg_stars", *ml_predictors())
+    return days.withColumns({x: F.col(x).cast("int").cast("double") if x == "Weekend" else F.col(x).cast("double")
+                             for x in ML_PREDICTORS})
+
+
+def store_satisfaction_model(days: DataFrame, cutoff: str, path: str) -> DataFrame:
+    """Fit the logit on days before ``cutoff`` and store it as a new table (term,
+    weight) at ``path``.
+
+    The target is 1 where a day's rating reaches the venue's mean rating before the
+    cutoff. Terms that are constant or follow from others weigh 0."""
+    rated = days.where((F.col("date") < F.lit(cutoff).cast("date")) & F.col("daily_avg_stars").isNotNull())
+    means = rated.groupBy("business_id").agg(F.avg("daily_avg_stars").alias("mean_stars"))
+    # Means are sums of doubles: a difference this small is none.
+    reached = F.col("daily_avg_stars") >= F.col("mean_stars") - 1e-9
+    past = rated.join(means, "business_id").select(reached.cast("int").alias(TARGET), *ML_PREDICTORS)
+    spark = days.sparkSession
+    fit = fit_logits(materialize(past, scratch_path(spark, "past-days")), TARGET, ML_PREDICTORS, [ML_PREDICTORS])[0]
+    weights = [(t, b or 0.0) for t, b in zip(fit["terms"], fit["beta"], strict=True)]
+    return write_table(spark.createDataFrame(weights, "term string, weight double"), path)
+
+
+def score_days(days: DataFrame, model: DataFrame) -> DataFrame:
+    """Probability ``p`` of a satisfied day by a stored model; null where a
+    predictor is null. ``model`` has one row per term."""
+    weights = {r["term"]: r["weight"] for r in model.collect()}
+    logit = F.lit(weights.pop(INTERCEPT))
+    for term, weight in weights.items():
+        logit = logit + F.lit(weight) * F.col(term)
+    return days.select("business_id", "date", (1 / (1 + F.exp(-logit))).alias("p"))
+
+
+def score_later_days(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY, cutoff: str = "2021-01-01",
+                     model_path: str | None = None) -> DataFrame:
+    """Scores of all panel days from ``cutoff`` on, by a model of the days before it
+    that is stored at ``model_path`` (default: the shared folder) and read back.
+    Key (business_id, date)."""
+    days = materialize(prediction_rows(spark, data_dir, city), scratch_path(spark, "prediction-days"))
+    model = store_satisfaction_model(days, cutoff, model_path or scratch_path(spark, "satisfaction-model"))
+    return score_days(days.where(F.col("date") >= F.lit(cutoff).cast("date")), model)

@@ -11,7 +11,7 @@ not shuffled for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuecast.functions.dates import weekday_name
@@ -135,26 +135,29 @@ def panel_outlier_flags(spark: SparkSession, data_dir: str, city: str = DEFAULT_
     return f.select("business_id", "date", "outlier_daily_review_count", "outlier_daily_checkins")
 
 
-def ml_rows(panel: DataFrame) -> DataFrame:
-    mean = F.avg("daily_avg_stars").over(Window.partitionBy("business_id"))
-    x = F.col("daily_avg_stars")
-    y = F.when(x.isNull(), F.lit(None)).when(x >= mean, 1).otherwise(0)
-    d = panel.withColumn("y_target", y.cast("int")).filter(F.col("y_target").isNotNull())
+def ml_predictors() -> list[Column]:
+    """The model's predictors (``ML_PREDICTORS``) from columns of the full panel."""
     prcp = F.col("PRCP")
-    d = d.select(
-        "business_id", "date", "y_target",
+    return [
         F.log1p(F.col("review_count").cast("double")).alias("log_review_count"),
         F.col("daily_review_count").cast("double"), F.col("daily_checkins").cast("double"),
         F.coalesce("lag_reviews_1d", F.lit(0.0)).alias("lag_reviews_1d"),
         F.coalesce("roll_checkins_7d", F.lit(0.0)).alias("roll_checkins_7d"),
         F.col("cum_reviews").cast("double"), F.col("cum_checkins").cast("double"),
-        "alcohol_binary", "wifi_binary", "noise_high", "price_high",
-        (F.col("TAVG") * F.col("TAVG")).alias("TAVG_sq"), "TMAX_lag1",
+        F.col("alcohol_binary"), F.col("wifi_binary"), F.col("noise_high"), F.col("price_high"),
+        (F.col("TAVG") * F.col("TAVG")).alias("TAVG_sq"), F.col("TMAX_lag1"),
         F.when(prcp > 0, 1).when(prcp <= 0, 0).cast("int").alias("is_raining"),
         F.col("date").between(F.lit(COVID_START).cast("date"), F.lit(COVID_END).cast("date")).cast("int").alias("covid_period"),
-        "Weekend",
-    )
-    return d.dropna("any", subset=ML_COLUMNS)
+        F.col("Weekend"),
+    ]
+
+
+def ml_rows(panel: DataFrame) -> DataFrame:
+    mean = F.avg("daily_avg_stars").over(Window.partitionBy("business_id"))
+    x = F.col("daily_avg_stars")
+    y = F.when(x.isNull(), F.lit(None)).when(x >= mean, 1).otherwise(0)
+    d = panel.withColumn("y_target", y.cast("int")).filter(F.col("y_target").isNotNull())
+    return d.select("business_id", "date", "y_target", *ml_predictors()).dropna("any", subset=ML_COLUMNS)
 
 
 def build_ml_panel(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
