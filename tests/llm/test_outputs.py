@@ -9,9 +9,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from venuecast.llm.backoff_automaton import END, build_automaton, score_texts, traverse
+from venuecast.llm.backoff_automaton import score_texts, word_chances
 from venuecast.llm.chunk_tokens import read_vocabulary
 from venuecast.llm.jump_sharding import jump_hash, write_shards
 from venuecast.llm.syncmers import compare_with_edit
@@ -122,20 +123,27 @@ def test_scores_and_base_match_plain_counts(spark):
 
 
 def test_every_state_spreads_probability_one():
-    end = int(END)
-    unigrams, pairs, triples = {1: 50, 2: 30, 3: 20, end: 20}, [((1, 2), 20), ((2, 1), 10), ((1, end), 5)], [((1, 2, 1), 8), ((2, 1, 2), 4)]
-    model = build_automaton(unigrams, {2: pairs, 3: triples}, tokens=140, types=6)
-    others = 140 - 120
-    root = {w: math.log10((n + 1) / 147) for w, n in unigrams.items()}
-    rest = 1 - sum(10**x for x in root.values())
-    assert rest == pytest.approx((others + 3) / 147)
-    for history in ([], [1], [2], [3], [1, 2], [2, 1], [3, 1, 2]):
-        def score(words):
-            at_root = np.array([root.get(w, math.log10(rest)) for w in words])
-            return traverse(model, np.array(words, np.uint64), np.array([0, len(words)]), at_root)[0]
-
-        before = score(history) if history else 0.0
-        assert sum(10 ** (score([*history, w]) - before) for w in [*unigrams, 77]) == pytest.approx(1)
+    # Made-up texts; "new" stands for all words that they do not have.
+    rows = [(k, t) for k, t in enumerate(["a b a b c", "a b c", "b a b a", "c c a", "a"])]
+    counts = Counter(tuple([*t.split(), ""][i:i + n]) for _, t in rows for n in (1, 2, 3) for i in range(len(t.split()) + 2 - n))
+    words = {s[0] for s in counts if len(s) == 1}
+    tokens = sum(n for s, n in counts.items() if len(s) == 1)
+    for history in ([], ["a"], ["b"], ["c"], ["new"], ["a", "b"], ["b", "a"], ["c", "b", "a"], ["new", "a"]):
+        total = 0.0
+        for word in [*words, "new"]:
+            text = [*history, word]
+            seen = [np.array([counts[tuple(text[i - k:i + 1])] if i >= k else 0 for i in range(len(text))]) for k in range(3)]
+            total += word_chances(seen, np.arange(len(text)), tokens, len(words))[1][-1]
+        assert total == pytest.approx(1)
+
+
+def test_rare_sequences_count_in_a_large_corpus(spark):
+    # Made-up texts: one rare phrase among 60,000 other words, in several blocks.
+    rows = [(k, " ".join(f"w{(k * 7919 + j * j) % 997}" for j in range(600))) for k in range(100)]
+    rows += [(200, "seldom heard phrase"), (300, "seldom heard phrase"), (301, "phrase heard seldom")]
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, SCHEMA).repartition(5), F.col("doc_id") < 300).collect()}
+    assert got[300].base_score == pytest.approx(got[301].base_score) and got[300].score == pytest.approx(got[200].score)
+    assert got[300].score > got[301].score + 5
 
 
 def test_checksum_of_ids_is_that_of_zlib(spark, vocabulary):

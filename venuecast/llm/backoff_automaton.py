@@ -1,59 +1,40 @@
 """Language-model scores from a weighted backoff automaton.
 
-Frequent word sequences become states. A state has arcs for the words that are
-known to follow it and a failure arc, with a weight, to the state of the same
-sequence without its first word; the root knows every word by its corpus count.
-A text is scored in one traversal from left to right that carries the state and
-adds up log-probabilities.
-
-Counts cover all training texts. A sequence is kept when it makes up at least
-one part in ``share`` of all tokens, so the automaton has at most ``share``
-arcs per length however large the corpus is.
+Every word sequence of the training texts is a state. A state has arcs for the
+words that follow it in these texts and a failure arc, with a weight, to the
+state of the same sequence without its first word; the root knows every word by
+its corpus count. After each word of a text, the state is the longest known
+sequence that ends there.
+
+No sequence is left out, however rare, so the automaton grows with the corpus
+and never stands in one place. It is a stored table of sequence counts, dealt
+out by ranges of sequence hashes; each block of texts gets the counts of its own
+sequences, from which the weights of their arcs follow.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuecast.llm.columnar import SPACED, mix, whole_groups, word_chunks
+from venuecast.llm.columnar import SPACED, chunks, mix, text_bytes, word_chunks
 from venuecast.sources.tables import materialize, read_table, scratch_path
 
 ORDER = 3
-SHARE = 20_000
+# Share of its probability that a state seen once gives to its failure arc. It
+# falls with the fourth root of the state's count, since the number of different
+# words after a sequence grows more slowly than its count.
 DISCOUNT = 0.5
 # Texts are handled in blocks of about this many bytes.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
 # Stands for the end of a text, a token like any word.
 END = np.uint64(0xE0D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass(frozen=True)
-class BackoffAutomaton:
-    """States are numbered, 0 is the root. ``words`` are the frequent words
-    (sorted hashes); the state of word k is k + 1. Arc keys are
-    state * (number of words) + word, sorted."""
-
-    words: np.ndarray
-    keys: np.ndarray
-    gains: np.ndarray
-    targets: np.ndarray
-    failure: np.ndarray
-    weight: np.ndarray
-    to_root: np.ndarray
-    tokens: int
-    types: int
-
-    def unseen(self) -> float:
-        """log10 of what a word with no count gets, before its count is added."""
-        return float(np.log10(self.tokens + self.types + 1))
-
-
 def text_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each closed by the end token, and the index of
     each text's first token."""
@@ -64,45 +45,6 @@ def text_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
-def blocks(frame: DataFrame, key: str, text: str, training) -> tuple[DataFrame, int]:
-    """(block, key, text, training), where neighbouring rows of a task share a
-    block, and the bytes of all texts."""
-    size, n = frame.agg(F.sum(F.octet_length(text)), F.count("*")).first()
-    rows = max(1, int(BLOCK_BYTES * n / max(size or 0, 1)))
-    row = F.monotonically_increasing_id()
-    placed = frame.select(row.alias("row"), F.col(key).cast("long").alias("key"), F.col(text).alias("text"),
-                        F.coalesce(training, F.lit(False)).alias("training")).select(
-        (F.shiftright("row", 33) * (1 << 32) + F.floor(F.col("row").bitwiseAND(F.lit((1 << 33) - 1)) / min(rows, 1 << 30))).alias("block"),
-        "key", "text", "training")
-    return placed, size or 0
-
-
-def _count_words(placed: DataFrame) -> DataFrame:
-    """(block, word, n, first) for every distinct word of a block: its count in
-    all training texts; ``first`` marks one row of each word."""
-
-    def count(batches):
-        for table in whole_groups(batches, ["block"]):
-            for block, part in _by_block(table):
-                tokens, first = text_tokens(part["text"].combine_chunks())
-                use = np.repeat(part["training"].to_numpy(), np.diff(first))
-                words, which = np.unique(tokens, return_inverse=True)
-                n = np.bincount(which[use], minlength=len(words))
-                yield pa.RecordBatch.from_pydict({"block": np.full(len(words), block), "word": words.view(np.int64), "n": n})
-
-    local = placed.select("block", "text", "training").mapInArrow(count, "block long, word long, n long")
-    same = Window.partitionBy("word")
-    return local.select("block", "word", F.sum("n").over(same).alias("n"),
-                        (F.row_number().over(same.orderBy("block")) == 1).alias("first"))
-
-
-def _by_block(table: pa.Table):
-    block = table["block"].to_numpy()
-    cuts = np.flatnonzero(block[1:] != block[:-1]) + 1
-    for low, high in zip([0, *cuts], [*cuts, len(block)], strict=True):
-        yield int(block[low]), table.slice(low, high - low)
-
-
 def sequences(tokens: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every sequence of ``order`` tokens within a text, and its start."""
     at = np.arange(max(0, len(tokens) - order + 1))
@@ -114,154 +56,119 @@ def sequences(tokens: np.ndarray, first: np.ndarray, order: int) -> tuple[np.nda
     return code, at
 
 
-def _frequent_sequences(placed: DataFrame, size: int, total: int, order: int, share: int) -> dict[int, list[tuple]]:
-    """Sequences of 2 .. ``order`` tokens that make up at least one part in
-    ``share`` of all ``total`` tokens, with exact counts.
-
-    The first pass reports a sequence from every block where it has half that
-    share. Elsewhere it has less, so only sequences whose reported counts come
-    near enough to the share can reach it: at most 2 x ``share`` of each
-    length. The second pass counts those everywhere."""
-    training = placed.where("training").select("block", "text")
-    # Many small partitions would make many small blocks that report rare sequences.
-    together = training.coalesce(1 + size // BLOCK_BYTES)
-
-    def candidates(batches):
-        for table in whole_groups(batches, ["block"]):
-            for _, part in _by_block(table):
-                tokens, first = text_tokens(part["text"].combine_chunks())
-                for n in range(2, order + 1):
-                    code, at = sequences(tokens, first, n)
-                    _, where, count = np.unique(code, return_index=True, return_counts=True)
-                    often = count * 2 * share >= len(tokens)
-                    where, count = where[often], count[often]
-                    words = tokens[at[where][:, None] + np.arange(n)].view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(code[where].view(np.int64)), pa.array(list(words), pa.list_(pa.int64())), pa.array(count),
-                         pa.array(np.full(len(where), len(tokens)))], names=["code", "words", "n", "size"])
+def squeeze(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with equal bytes of all numbers side by side."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
 
-    reported = together.mapInArrow(candidates, "code long, words array<long>, n long, size long").groupBy("code", "words").agg(
-        F.sum("n").alias("n"), F.sum("size").alias("size"))
-    near = reported.where(F.col("n") * 2 * share >= F.col("size") + total)
-    found = {r["code"]: r["words"] for r in near.select("code", "words").collect()}
-    known = np.sort(np.array(list(found), np.int64).view(np.uint64))
+def unsqueeze(data: bytes, n: int, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(kind).ravel()
 
-    def exact(batches):
-        sums = np.zeros(len(known) + 1, np.int64)
+
+def blocks(frame: DataFrame, key: str, text: str, training) -> DataFrame:
+    """(block, size, data): neighbouring rows of a task as one compressed Arrow
+    table of key, text and training, and the bytes of their texts."""
+
+    def pack(batches):
+        block, size, held = TaskContext.get().partitionId() << 32, 0, []
+
+        def packed():
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                for rows in held:
+                    out.write_batch(rows)
+            return pa.RecordBatch.from_pydict({"block": [block], "size": [size], "data": [sink.getvalue().to_pybytes()]})
+
+        for batch in batches:
+            offsets = text_bytes(batch.column("text"))[1]
+            for low, high in chunks(offsets):
+                held.append(batch.slice(low, high - low))
+                size += int(offsets[high] - offsets[low])
+                if size >= BLOCK_BYTES:
+                    yield packed()
+                    block, size, held = block + 1, 0, []
+        if held:
+            yield packed()
+
+    return frame.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"),
+                        F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(pack, "block long, size long, data binary")
+
+
+def _rows(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all().combine_chunks()
+
+
+def count_sequences(placed: DataFrame, order: int) -> DataFrame:
+    """(block, length, range, n, counts, tokens, types): for the distinct
+    sequences of a block, in order of their hashes, how often each stands in all
+    training texts. ``tokens`` and ``types`` add up to the number of training
+    tokens and of different ones.
+
+    Equal sequences of all blocks meet in one range of hashes, where each block
+    has at most one of them; so frequent sequences burden no range."""
+    ranges = 64 + (placed.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES
+    borders = np.array([k * (2**64 // ranges) for k in range(1, ranges)], np.uint64)
+
+    def send(batches):
         for batch in batches:
-            tokens, first = text_tokens(batch.column(0))
-            for n in range(2, order + 1):
-                code, _ = sequences(tokens, first, n)
-                at = np.searchsorted(known, code)
-                at[at < len(known)] = np.where(known[at[at < len(known)]] == code[at < len(known)], at[at < len(known)], len(known))
-                sums += np.bincount(at, minlength=len(known) + 1)
-        some = np.flatnonzero(sums[:-1])
-        yield pa.RecordBatch.from_pydict({"code": known[some].view(np.int64), "n": sums[some]})
-
-    kept: dict[int, list[tuple]] = {n: [] for n in range(2, order + 1)}
-    if len(known):
-        counted = training.select("text").mapInArrow(exact, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-        for r in counted.where(F.col("n") * share >= total).collect():
-            kept[len(found[r["code"]])].append((tuple(found[r["code"]]), r["n"]))
-    return kept
-
-
-def build_automaton(unigrams: dict[int, int], longer: dict[int, list[tuple]], tokens: int, types: int) -> BackoffAutomaton:
-    """States, arcs and failure arcs from counts of frequent sequences.
-
-    An arc has the discounted relative count; what it leaves goes to the words
-    without an arc, by the shorter sequence's probabilities. So every state's
-    probabilities, with those behind its failure arc, sum to one."""
-    words = np.sort(np.array(list(unigrams), np.int64).view(np.uint64))
-    number = {int(w): k for k, w in enumerate(words.view(np.int64))}
-    counts: dict[tuple, int] = {(w,): n for w, n in unigrams.items()}
-    for rows in longer.values():
-        counts.update(rows)
-    order = max([1, *[n for n, rows in longer.items() if rows]])
-    end = int(END)
-    contexts = sorted({s[:-1] for s in counts if len(s) > 2}, key=lambda s: (len(s), s))
-    state = {(): 0} | {(w,): k + 1 for w, k in number.items()}
-    state |= {s: len(words) + 1 + k for k, s in enumerate(contexts)}
-    probability = {(w,): (n + 1) / (tokens + types + 1) for w, n in unigrams.items()}
-    failure, weight = np.zeros(len(state), np.int64), np.zeros(len(state))
-    following: dict[tuple, list[tuple]] = {}
-    for s in counts:
-        if len(s) > 1:
-            following.setdefault(s[:-1], []).append(s)
-    for s, k in state.items():
-        shorter = s[1:]
-        while shorter not in state:
-            shorter = shorter[1:]
-        failure[k] = state[shorter]
-    arcs = []
-
-    def chance(s: tuple) -> float:
-        """Probability of the last word after the others, by failure arcs."""
-        factor = 1.0
-        while s not in probability:
-            factor *= 10 ** weight[state[s[:-1]]] if s[:-1] in state else 1.0
-            s = s[1:]
-        return factor * probability[s]
-
-    for length in range(1, order):
-        for s in [s for s in state if len(s) == length]:
-            arcs_here = following.get(s, [])
-            kept = lower = 0.0
-            for t in arcs_here:
-                kept += (counts[t] - DISCOUNT) / counts[s]
-                lower += chance(t[1:])
-            weight[state[s]] = np.log10(max(1 - kept, 1e-9) / max(1 - lower, 1e-9)) if arcs_here else 0.0
-            for t in arcs_here:
-                probability[t] = (counts[t] - DISCOUNT) / counts[s]
-                target = t if t in state else t[1:]
-                while target not in state:
-                    target = target[1:]
-                arcs.append((state[s] * len(words) + number[t[-1]], np.log10(probability[t]), 0 if t[-1] == end else state[target]))
-    arcs.sort()
-    to_root = np.zeros(len(state))
-    for s in sorted(state, key=len):
-        if s:
-            to_root[state[s]] = weight[state[s]] + to_root[failure[state[s]]]
-    keys, gains, targets = (np.array([a[k] for a in arcs], kind) for k, kind in enumerate((np.int64, float, np.int64)))
-    return BackoffAutomaton(words, keys, gains, targets, failure, weight, to_root, tokens, types)
-
-
-def traverse(model: BackoffAutomaton, tokens: np.ndarray, first: np.ndarray, at_root: np.ndarray) -> np.ndarray:
-    """log10 probability of each text. ``at_root`` has each token's log10
-    probability at the root. All texts advance together, one token at a time."""
-    n = np.diff(first)
-    order = np.argsort(-n, kind="stable")
-    start, length = first[:-1][order], n[order]
-    at = np.minimum(np.searchsorted(model.words, tokens), max(0, len(model.words) - 1))
-    word = np.where(model.words[at] == tokens, at, -1) if len(model.words) else np.full(len(tokens), -1)
-    score = np.zeros(len(n))
-    state = np.zeros(len(n), np.int64)
-    active = np.searchsorted(-length, -np.arange(length.max(initial=0)), "left")
-    for step, some in enumerate(active):
-        token = start[:some] + step
-        w, s = word[token], state[:some]
-        gain = at_root[token] + model.to_root[s]
-        after = w + 1
-        asking = np.flatnonzero((w >= 0) & (s > 0)) if len(model.keys) else np.zeros(0, np.int64)
-        here, paid = s[asking], np.zeros(len(asking))
-        while len(asking):
-            key = here * len(model.words) + w[asking]
-            arc = np.minimum(np.searchsorted(model.keys, key), len(model.keys) - 1)
-            hit = model.keys[arc] == key
-            gain[asking[hit]] = paid[hit] + model.gains[arc[hit]]
-            after[asking[hit]] = model.targets[arc[hit]]
-            paid, here, asking = (paid + model.weight[here])[~hit], model.failure[here[~hit]], asking[~hit]
-            on = here > 0
-            paid, here, asking = paid[on], here[on], asking[on]
-        score[:some] += gain
-        state[:some] = after
-    out = np.zeros(len(n))
-    out[order] = score
-    return out
-
-
-def score_texts(frame: DataFrame, training, key: str = "doc_id", text: str = "text", order: int = ORDER,
-                share: int = SHARE) -> DataFrame:
+            for block, data in zip(batch.column("block").to_pylist(), batch.column("data"), strict=True):
+                rows = _rows(data.as_buffer())
+                tokens, first = text_tokens(rows["text"].combine_chunks())
+                use = np.repeat(rows["training"].to_numpy(), np.diff(first))
+                for length in range(1, order + 1):
+                    code, at = sequences(tokens, first, length)
+                    known, which = np.unique(code, return_inverse=True)
+                    uses = np.bincount(which[use[at]], minlength=len(known))
+                    cuts = [0, *np.searchsorted(known, borders), len(known)]
+                    some = [(k, low, high) for k, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)) if high > low]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block] * len(some), pa.int64()), pa.array([length] * len(some), pa.int32()),
+                         pa.array([k for k, _, _ in some], pa.int32()), pa.array([int(high - low) for _, low, high in some], pa.int64()),
+                         pa.array([squeeze(np.diff(known[low:high], prepend=np.uint64(0))) for _, low, high in some], pa.binary()),
+                         pa.array([squeeze(uses[low:high]) for _, low, high in some], pa.binary())],
+                        names=["block", "length", "range", "n", "codes", "uses"])
+
+    def add_up(sent: pa.Table) -> pa.Table:
+        n = sent["n"].to_pylist()
+        codes = np.concatenate([np.cumsum(unsqueeze(c.as_py(), k, np.uint64), dtype=np.uint64) for c, k in zip(sent["codes"], n, strict=True)])
+        uses = np.concatenate([unsqueeze(u.as_py(), k, np.int64) for u, k in zip(sent["uses"], n, strict=True)])
+        known, which = np.unique(codes, return_inverse=True)
+        total = np.zeros(len(known), np.int64)
+        np.add.at(total, which, uses)
+        words = sent["length"][0].as_py() == 1
+        once = np.arange(len(n)) == 0
+        return pa.table({
+            "block": sent["block"], "length": sent["length"], "range": sent["range"], "n": sent["n"],
+            "counts": pa.array([squeeze(c) for c in np.split(total[which], np.cumsum(n)[:-1])], pa.binary()),
+            "tokens": once * (words * int(total.sum())), "types": once * (words * int((total > 0).sum()))})
+
+    sent = placed.select("block", "data").mapInArrow(
+        send, "block long, length int, range int, n long, codes binary, uses binary")
+    return sent.groupBy("length", "range").applyInArrow(
+        add_up, "block long, length int, range int, n long, counts binary, tokens long, types long")
+
+
+def word_chances(seen: list[np.ndarray], place: np.ndarray, tokens: int, types: int) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of every token at the root, and after the tokens before it.
+
+    ``seen[k]`` has the training count of the k + 1 tokens that end at each
+    token, ``place`` each token's position in its text. An arc has the relative
+    count of its word, less the failure arc's share, plus what the word gets by
+    the failure arc. So the probabilities after every state sum to one."""
+    root = (seen[0] + 1) / (tokens + types + 1)
+    chance = root.copy()
+    for k in range(1, len(seen)):
+        at = np.flatnonzero(place >= k)
+        at = at[seen[k - 1][at - 1] > 0]
+        state = seen[k - 1][at - 1]
+        failure = DISCOUNT * state**-0.25
+        chance[at] = (1 - failure) * seen[k][at] / state + failure * chance[at]
+    return root, chance
+
+
+def score_texts(frame: DataFrame, training, key: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
     """(key, training, n_tokens, n_known, train_tokens, base_score, score) of
     every row.
 
@@ -273,29 +180,30 @@ def score_texts(frame: DataFrame, training, key: str = "doc_id", text: str = "te
     are scored each for itself.
     """
     spark = frame.sparkSession
-    placed, size = blocks(frame, key, text, training)
     # Stored, since a later read of ``frame`` may be split into other blocks.
-    placed = materialize(placed, scratch_path(spark, "blocks"))
-    counts = materialize(_count_words(placed), scratch_path(spark, "word-counts"))
-    tokens, types = counts.where("first").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    tokens, types = tokens or 0, types or 0
-    unigrams = {r["word"]: r["n"] for r in counts.where(F.col("first") & (F.col("n") > 0) & (F.col("n") * share >= tokens))
-                .select("word", "n").collect()}
-    model = build_automaton(unigrams, _frequent_sequences(placed, size, tokens, order, share), tokens, types)
+    placed = materialize(blocks(frame, key, text, training), scratch_path(spark, "blocks"))
+    counts = materialize(count_sequences(placed, order), scratch_path(spark, "sequence-counts"))
+    tokens, types = (x or 0 for x in counts.agg(F.sum("tokens"), F.sum("types")).first())
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        words, first = text_tokens(texts["text"].combine_chunks())
-        vocabulary = known["word"].to_numpy().view(np.uint64)
-        sort = np.argsort(vocabulary)
-        n = known["n"].to_numpy()[sort][np.searchsorted(vocabulary[sort], words)]
-        at_root = np.log10(n + 1.0) - model.unseen()
+        rows = _rows(texts["data"][0].as_buffer())
+        words, first = text_tokens(rows["text"].combine_chunks())
+        found = sorted(zip(*[known[c].to_pylist() for c in ("length", "range", "n", "counts")], strict=True))
+        seen = []
+        for length in range(1, order + 1):
+            code, at = sequences(words, first, length)
+            total = np.concatenate([np.zeros(0, np.int64), *[unsqueeze(c, n, np.int64) for k, _, n, c in found if k == length]])
+            seen.append(np.zeros(len(words), np.int64))
+            seen[-1][at + length - 1] = total[np.unique(code, return_inverse=True)[1]]
         starts = first[:-1]
+        root, chance = word_chances(seen, np.arange(len(words)) - np.repeat(starts, np.diff(first)), tokens, types)
         return pa.table({
-            "key": texts["key"], "training": texts["training"], "n_tokens": np.diff(first),
-            "n_known": np.add.reduceat((n > 0).astype(np.int64), starts), "train_tokens": np.full(len(starts), tokens),
-            "base_score": np.add.reduceat(at_root, starts), "score": traverse(model, words, first, at_root)})
+            "key": rows["key"], "training": rows["training"], "n_tokens": np.diff(first),
+            "n_known": np.add.reduceat((seen[0] > 0).astype(np.int64), starts), "train_tokens": np.full(len(starts), tokens),
+            "base_score": np.add.reduceat(np.log10(root), starts), "score": np.add.reduceat(np.log10(chance), starts)})
 
-    return (placed.groupBy("block").cogroup(counts.select("block", "word", "n").groupBy("block")).applyInArrow(
+    return (placed.select("block", "data").groupBy("block")
+            .cogroup(counts.select("block", "length", "range", "n", "counts").groupBy("block")).applyInArrow(
         score, "key long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
             .withColumnRenamed("key", key))
 
