@@ -173,10 +173,11 @@ def test_license_phrases_and_notices(spark):
              "associated documentation files (the Software), to deal in the Software without restriction")
     rows = [(1, "Released under the MIT License. mit-license"), (2, grant), (3, None), (4, ""), (5, "Apache License, Version 2.0; CC BY-NC 4.0"),
             (6, "mit"), (7, "permission is granted to copy this free software"), (1, "Released under the MIT License. mit-license"),
-            (8, "of the " * 20000 + "MIT license")]
+            (8, "of the " * 20000 + "MIT license"), (9, "of the " * 20000 + "under the MIT license")]
     got = sorted(find_licenses(spark.createDataFrame(rows, SCHEMA)).collect(), key=lambda r: r.doc_id)
     assert [(r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in got] == [
-        (1, 7, 2, 3, 5, "mit", "mit"), (1, 7, 2, 3, 5, "mit", "mit"), (2, 30, 0, None, None, "", "mit"),
+        (1, 7, 1, 1, 1, "mit", "mit"), (1, 7, 1, 1, 1, "mit", "mit"), (2, 30, 0, None, None, "", "mit"),
         (3, 0, 0, None, None, "", ""), (4, 0, 0, None, None, "", ""), (5, 10, 2, 0, 5, "apache-2,cc-by-nc", "apache-2,cc-by-nc"),
-        (6, 1, 0, None, None, "", ""), (7, 8, 0, None, None, "", ""), (8, 40002, 1, 40000, 40000, "mit", "mit")]
+        (6, 1, 0, None, None, "", ""), (7, 8, 0, None, None, "", ""), (8, 40002, 0, None, None, "", "mit"),
+        (9, 40004, 1, 40000, 40000, "mit", "mit")]
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -16,12 +16,13 @@ from venuecast.sources.tables import read_table
 
 # Short phrases that must stand word for word, with their labels.
 PHRASES = {
-    "mit license": "mit",
+    "under the mit license": "mit",
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Wording of common licence notices, with their labels. At most 63 words each.
+# Wording of common licence notices and mentions, with their labels. At most 63 words each.
 NOTICES = {
+    "mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software "
     "and associated documentation files the software to deal in the software without restriction": "mit",
     "licensed under the apache license version 2 0 the license you may not use this file except "
