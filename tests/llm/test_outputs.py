@@ -53,6 +53,20 @@ def test_fingerprints_follow_shared_words(spark):
     assert compare_with_edit(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_long_texts_share_a_passage(spark):
+    # Made-up words; the same 30 stand at different places of two long texts.
+    shared = [f"shared{k}" for k in range(30)]
+    texts = {2: [f"a{k}" for k in range(5000)] + shared, 1: shared + [f"b{k}" for k in range(5000)]}
+    rows = [(i, " ".join(ws)) for i, ws in texts.items()]
+    got = {r.doc_id: r for r in compare_with_edit(spark.createDataFrame(rows, SCHEMA)).collect()}
+    places = {i: [(r.fingerprint[k:k + 8], int(r.fingerprint[k + 8:k + 16], 16)) for k in range(0, len(r.fingerprint), 16)] for i, r in got.items()}
+    hashes = {i: Counter(h for h, _ in p) for i, p in places.items()}
+    common = (hashes[1] & hashes[2]).total()
+    assert common >= 5 and got[2].near_next == pytest.approx(common / (len(places[1]) + len(places[2]) - common))
+    there = dict(places[2])
+    assert {there[h] - at for h, at in places[1] if h in there and at <= 25} == {5000}
+
+
 def test_packing_respects_all_limits():
     lengths = np.random.default_rng(1).integers(1, 300, 500)
     lengths[3] = 5000

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from venuecast.sources.tables import materialize, read_table, scratch_path
 
 RUN = 5
-# A fingerprint keeps the smallest hashes of the distinct anchors.
-FINGERPRINT = 64
 # Rows whose neighbours in id order one task looks up.
 BLOCK_ROWS = 500_000
 
@@ -25,41 +23,47 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""), lambda w: F.xxhash64(w))
 
 
-def anchors(hashes: str, positions: bool = False) -> Column:
-    """Closed syncmers of a column of word hashes: their hashes, or structs of
-    word position and hash for positional matching. A text with fewer words
-    than a run, but not none, has one anchor of all its words."""
+def anchors(hashes: str) -> Column:
+    """All closed syncmers of a column of word hashes, in text order: the hash in
+    the upper 32 bits, twice the word position in the lower ones. A text with
+    fewer words than a run, but not none, has one anchor of all its words."""
     at = [lambda i, k=k: F.get(hashes, i + k) for k in range(RUN)]
 
     def choose(i):
         edge = F.least(at[0](i), at[-1](i))
-        hashed = F.hash(*[a(i) for a in at]).cast("long")
-        value = F.struct(i.alias("word"), hashed.alias("hash")) if positions else hashed
-        return F.when(edge <= F.least(*[a(i) for a in at[1:-1]]), value)
+        placed = F.shiftleft(F.hash(*[a(i) for a in at]).cast("long"), 32) + i * 2
+        return F.when(edge <= F.least(*[a(i) for a in at[1:-1]]), placed)
 
     n = F.size(hashes)
-    short = F.hash(F.col(hashes)).cast("long")
-    whole = F.struct(F.lit(0).alias("word"), short.alias("hash")) if positions else short
     return (F.when(n >= RUN, F.array_compact(F.transform(F.sequence(F.lit(0), F.greatest(n, F.lit(RUN)) - RUN), choose)))
-            .when(n > 0, F.array(whole)).otherwise(F.array().cast("array<bigint>") if not positions else None))
+            .when(n > 0, F.array(F.shiftleft(F.hash(F.col(hashes)).cast("long"), 32))).otherwise(F.array().cast("array<bigint>")))
 
 
-def smallest_anchors(hashes: str) -> Column:
-    """The smallest distinct anchor hashes of a text, sorted."""
-    return F.slice(F.array_sort(F.array_distinct(anchors(hashes))), 1, FINGERPRINT).cast("array<int>")
+def likeness(a: str, b: str) -> Column:
+    """Jaccard similarity of all anchor places of two texts. A place matches one
+    place of the other text with the same hash, in the order of their
+    positions. Two texts without anchors are alike."""
+    # The lowest bit tells the second text's places from the first's.
+    places = F.sort_array(F.concat(F.col(a), F.transform(b, lambda p: p + 1)))
 
+    def match(state, place):
+        side = F.when(place.bitwiseAND(F.lit(1)) == 1, F.lit(-1)).otherwise(F.lit(1))
+        waiting = F.when(state["hash"] == F.shiftright(place, 32), state["waiting"]).otherwise(F.lit(0))
+        return F.struct(F.shiftright(place, 32).alias("hash"), (waiting + side).alias("waiting"),
+                        (state["matched"] + (waiting * side < 0).cast("int")).alias("matched"))
 
-def likeness(a: str, b: str) -> Column:
-    """Estimated Jaccard similarity of the anchors behind two fingerprints; two
-    empty ones are alike, an empty and a full one are not."""
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, FINGERPRINT)
-    common = F.size(F.array_intersect(F.array_intersect(both, a), b))
-    return F.when(F.size(both) == 0, F.lit(1.0)).otherwise(common / F.size(both))
+    start = F.struct(F.lit(0).cast("long").alias("hash"), F.lit(0).alias("waiting"), F.lit(0).alias("matched"))
+    # Places of both texts, and how many of them are pairs.
+    n = F.size(a) + F.size(b)
+    return F.when(n == 0, F.lit(1.0)).otherwise(F.aggregate(places, start, match, lambda s: s["matched"] / (n - s["matched"])))
 
 
 def as_text(fingerprint: str) -> Column:
-    """A fingerprint as a string of eight hexadecimal digits per anchor."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+    """A fingerprint as a string of sixteen hexadecimal digits per anchor: eight
+    of its hash, eight of its word position."""
+    low = F.lit(0xFFFFFFFF)
+    return F.array_join(F.transform(fingerprint, lambda p: F.lpad(F.hex(
+        p.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(F.shiftright(p.bitwiseAND(low), 1))), 16, "0")), "")
 
 
 def next_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -100,15 +104,14 @@ def compare_with_edit(frame: DataFrame, key: str = "doc_id", text: str = "text")
     asked = order.join(keys, ["id", "text_id"]).select(
         F.col("id").alias("for_id"), F.col("text_id").alias("for_text"), F.floor(F.col("n") / 3).cast("int").alias("cut"),
         F.col("next_id").alias("id"), F.col("next_text_id").alias("text_id"))
-    marked = (texts.withColumn("hashes", word_hashes(F.col("text")))
-              .select("id", "text_id", "text", smallest_anchors("hashes").alias("own")))
-    given = marked.join(asked, ["id", "text_id"]).select(
+    given = texts.join(asked, ["id", "text_id"]).withColumn("hashes", word_hashes(F.col("text"))).select(
         F.col("for_id").alias("id"), F.col("for_text").alias("text_id"), "cut",
-        F.expr("substring(text, 1, cut)").alias("tail"), F.col("own").alias("next_own"))
-    edited = (marked.join(given, ["id", "text_id"])
+        F.expr("substring(text, 1, cut)").alias("tail"), anchors("hashes").alias("next_own"))
+    edited = (texts.join(given, ["id", "text_id"])
               .withColumn("edited", F.expr("concat(substring(text, 1, char_length(text) - cut), tail)"))
-              .withColumn("hashes", word_hashes(F.col("edited")))
-              .select("*", smallest_anchors("hashes").alias("other")))
+              .withColumn("hashes", word_hashes(F.col("text"))).withColumn("edited_hashes", word_hashes(F.col("edited")))
+              .select("id", "text_id", "text", "edited", "next_own", anchors("hashes").alias("own"),
+                      anchors("edited_hashes").alias("other")))
     return edited.dropDuplicates(["id", "text_id"]).select(
         F.col("id").alias(key), F.char_length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), as_text("own").alias("fingerprint"),
