@@ -83,6 +83,7 @@ def test_packing_respects_all_limits():
         done[example] += length
     assert [done[k] for k in range(500)] == lengths.tolist()
     assert all((h <= [512, 6, 200]).all() for h in held.values())
+    assert any(h[2] == 200 and h[0] < 512 and h[1] < 6 for h in held.values())
 
 
 @pytest.fixture(scope="module")
