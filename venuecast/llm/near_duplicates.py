@@ -203,8 +203,8 @@ def near_duplicates(frame: DataFrame, key: str = "doc_id", text: str = "text", w
     its words; null texts and texts without words have no shingles and no
     links. ``component_id`` is the smallest key reachable over links, and
     ``kept`` holds for that row. Rows that repeat a key are returned as they
-    are and share its component. Keys are integers; the result of an empty
-    table is empty.
+    are and share its component. Rows without a key are left out. Keys are
+    integers; the result of an empty table is empty.
     """
     spark = frame.sparkSession
     frame = frame.where(F.col(key).isNotNull())
