@@ -169,3 +169,29 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         last = tuple(table[k][table.num_rows - 1].as_py() for k in keys)
     if held:
         yield pa.concat_tables(held).combine_chunks()
+
+
+# Stands for a missing key among whole numbers, and sorts before all of them.
+NO_KEY = np.iinfo(np.int64).min
+
+
+def key_numbers(column: pa.Array) -> np.ndarray:
+    """A column of whole numbers as numpy values, null as ``NO_KEY``."""
+    return pc.fill_null(column, NO_KEY).to_numpy(zero_copy_only=False)
+
+
+def key_column(keys: np.ndarray) -> pa.Array:
+    """The column that ``key_numbers`` was given."""
+    return pa.array(keys, pa.int64(), mask=keys == NO_KEY)
+
+
+def whole_vectors(column: pa.Array, scale: int, width: int = 0) -> np.ndarray:
+    """Vectors as rows of the whole numbers ``floor(scale * component)``, padded
+    with zeros to the longest of them, or to ``width``. Numbers are held within
+    2**26, so that sums of their products fit 64 bits."""
+    size = pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
+    out = np.zeros((len(size), max(width, int(size.max(initial=0)))), np.int64)
+    flat = np.floor(column.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale)
+    owner = np.repeat(np.arange(len(size)), size)
+    out[owner, np.arange(len(flat)) - np.repeat(np.cumsum(size) - size, size)] = np.clip(flat, -(1 << 26), 1 << 26)
+    return out
