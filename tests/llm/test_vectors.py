@@ -4,6 +4,7 @@ brute force."""
 import numpy as np
 from pyspark.sql import functions as F
 
+from venuecast.llm.ball_kmeans import fit_codes, nearest_entries
 from venuecast.llm.norm_buckets import largest_products
 
 SCHEMA = "vec_id long, embedding array<float>, score int"
@@ -50,3 +51,52 @@ def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0], 0), (1, [3.0e9, 1.0], 0)], SCHEMA)
     assert [(r.query, r.rank, r.key) for r in largest_products(few, F.lit(True)).orderBy("query").collect()] == [(0, 1, 1), (1, 1, 0)]
     assert largest_products(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_balls_find_the_nearest_entry():
+    draw = np.random.default_rng(2)
+    parts, entries = draw.integers(-9, 9, (3000, 3)), draw.integers(-9, 9, (16, 3))
+    entries[5] = entries[2]
+    want = ((parts[:, None] - entries[None]) ** 2).sum(axis=2)
+    for homes in (np.zeros(3000, np.int64), draw.integers(0, 16, 3000), want.argmin(axis=1)):
+        nearest, error = nearest_entries(parts, entries, homes)
+        assert (nearest == want.argmin(axis=1)).all() and (error == want.min(axis=1)).all()
+
+
+def _plain_kmeans(rows, scale, parts, entries, rounds):
+    """Whole-number k-means on each part, one distance after another."""
+    rows = sorted(((-1 if i is None else i, _whole(v, scale)) for i, v in rows if _is_usable(v)), key=lambda r: (r[0], r[1]))
+    width = -(-max(len(v) for _, v in rows) // parts)
+    vectors = [v + [0] * (parts * width - len(v)) for _, v in rows]
+    codes, errors, books = [[] for _ in rows], [0] * len(rows), []
+    for p in range(parts):
+        cut = [v[p * width:(p + 1) * width] for v in vectors]
+        book = cut[:entries]
+        for done in range(rounds + 1):
+            found = [min((sum((a - b) ** 2 for a, b in zip(x, e, strict=True)), k) for k, e in enumerate(book)) for x in cut]
+            if done < rounds:
+                for k in range(len(book)):
+                    own = [x for x, (_, n) in zip(cut, found, strict=True) if n == k]
+                    book[k] = [sum(c) // len(own) for c in zip(*own, strict=True)] if own else book[k]
+        books.append(book)
+        for at, (error, k) in enumerate(found):
+            codes[at].append(k)
+            errors[at] += error
+    return sorted((i, bytes(c), e) for (i, _), c, e in zip(rows, codes, errors, strict=True)), books
+
+
+def test_codes_equal_plain_kmeans(spark):
+    rows = [(i, v) for i, v in _odd_vectors(300, 3) if v != []]
+    frame = spark.createDataFrame([(*r, 7) for r in rows], SCHEMA).repartition(3)
+    coded, books = fit_codes(frame, parts=3, entries=6, rounds=3, scale=100)
+    want, plain = _plain_kmeans(rows, 100, 3, 6, 3)
+    assert books.tolist() == plain
+    got = [(-1 if r.vec_id is None else r.vec_id, bytes(r.code), r.error) for r in coded.collect()]
+    assert sorted(got) == want and coded.columns == ["vec_id", "score", "code", "error"]
+
+
+def test_codes_of_few_or_no_vectors(spark):
+    coded, books = fit_codes(spark.createDataFrame([(1, [1.0, 2.0, 3.0], 0), (2, None, 0)], SCHEMA), parts=2)
+    assert [(r.vec_id, bytes(r.code), r.error) for r in coded.collect()] == [(1, b"\0\0", 0)]
+    assert books.tolist() == [[[4096, 8192]], [[12288, 0]]]
+    assert fit_codes(spark.createDataFrame([], SCHEMA))[0].count() == 0

@@ -68,10 +68,10 @@ def encode_vectors(frame: DataFrame, codebooks: np.ndarray, codes: str | None =
     column of earlier codes, where there are any."""
     n_parts, n_entries, width = codebooks.shape
     kept = [c for c in frame.columns if c not in ("code", "error", "sums")]
-    schema = frame.select(*kept, F.lit(b"").alias("code"), F.lit(0).cast("long").alias("error"),
-                          F.array(F.lit(0).cast("long")).alias("sums")).schema
-    at, before = frame.columns.index("whole"), frame.columns.index(codes) if codes else None
-    types = frame.select(*kept).schema
+    new = {"code": "binary", "error": "long", "sums": "array<long>"}
+    schema = frame.select(*kept, *[F.lit(None).cast(kind).alias(c) for c, kind in new.items()]).schema
+    frame_columns = frame.columns
+    at, before = frame_columns.index("whole"), frame_columns.index(codes) if codes else None
 
     def encode(batches):
         counts, sums = np.zeros((n_parts, n_entries), np.int64), np.zeros(codebooks.shape, np.int64)
@@ -92,7 +92,7 @@ def encode_vectors(frame: DataFrame, codebooks: np.ndarray, codes: str | None =
                 order = np.argsort(nearest, kind="stable")
                 used, first = np.unique(nearest[order], return_index=True)
                 sums[p, used] += np.add.reduceat(part[order], first, axis=0) if n else 0
-            columns = [batch.column(i) for i, c in enumerate(batch.schema.names) if c in kept]
+            columns = [batch.column(frame_columns.index(c)) for c in kept]
             empty = [pa.nulls(1, c.type) for c in columns]
             code = pa.array([row.tobytes() for row in found], pa.binary())
             yield pa.RecordBatch.from_arrays([*columns, code, pa.array(error), pa.nulls(n, pa.list_(pa.int64()))], names=schema.names)
@@ -101,7 +101,6 @@ def encode_vectors(frame: DataFrame, codebooks: np.ndarray, codes: str | None =
             yield pa.RecordBatch.from_arrays([*empty, pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()), pa.array([total])],
                                              names=schema.names)
 
-    assert set(types.names) <= set(frame.columns)
     return frame.mapInArrow(encode, schema)
 
 
