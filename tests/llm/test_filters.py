@@ -10,7 +10,7 @@ import pytest
 from venuecast.llm import near_duplicates as nd
 from venuecast.llm.benchmark_index import contamination, find_passages
 from venuecast.llm.language_mixture import fit_languages, identify_languages
-from venuecast.llm.license_diagonals import find_licenses
+from venuecast.llm.license_diagonals import COVERAGE, NEIGHBOURS, NOTICES, find_licenses
 from venuecast.llm.near_duplicates import near_duplicates
 from venuecast.llm.star_components import components
 from venuecast.llm.toxicity_chain import RIDGE, fit_chain, fit_logistic, predict_chain
@@ -29,12 +29,13 @@ def test_languages_and_mixtures(spark):
     rows = [(i, _sentence(ENGLISH, 40, i), "en") for i in range(20)] + [(i + 20, _sentence(GERMAN, 40, i), "de") for i in range(20)]
     model = fit_languages(spark.createDataFrame(rows + [(98, None, "en"), (99, "zzz", None)], "doc_id long, text string, lang string"))
     assert model.languages == ("de", "en")
-    asked = [(1, _sentence(ENGLISH, 30, 99)), (2, _sentence(GERMAN, 30, 98)), (3, None), (4, ""), (5, "12 34 !"), (1, "x"),
+    asked = [(1, _sentence(ENGLISH, 30, 99)), (2, _sentence(GERMAN, 30, 98)), (3, None), (4, ""), (5, "12 34 !"), (1, "x"), (8, "W."),
              (6, _sentence(ENGLISH, 60, 1) + " " + _sentence(GERMAN, 60, 2)), (7, _sentence(GERMAN, 30000, 3))]
     found = identify_languages(spark.createDataFrame(asked, "doc_id long, text string").selectExpr("*", "9 as score"), model).collect()
     got = [(r.lang_pred, round(r.score, 2)) for r in found]
-    assert got[:2] == [("en", 1.0), ("de", 1.0)] and got[2:5] == [("und", 0.0)] * 3 and got[7] == ("de", 1.0)
-    assert set(found[6].lang_mix) == {"de", "en"} and 0.3 < found[6].score < 0.7
+    assert got[:2] == [("en", 1.0), ("de", 1.0)] and got[2:5] == [("und", 0.0)] * 3 and got[8] == ("de", 1.0)
+    assert got[5][0] in ("de", "en") and got[6][0] in ("de", "en")
+    assert set(found[7].lang_mix) == {"de", "en"} and 0.3 < found[7].score < 0.7
     empty = fit_languages(spark.createDataFrame([], "text string, lang string"))
     assert {r.lang_pred for r in identify_languages(spark.createDataFrame(asked, SCHEMA), empty).collect()} == {"und"}
 
@@ -181,3 +182,40 @@ def test_license_phrases_and_notices(spark):
         (6, 1, 0, None, None, "", ""), (7, 8, 0, None, None, "", ""), (8, 40002, 0, None, None, "", "mit"),
         (9, 40004, 1, 40000, 40000, "mit", "mit")]
     assert find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_whole_licences_and_drifting_notices(spark):
+    whole = {text: label for text, label in NOTICES.items() if len(text.split()) > 100}
+    grant = next(text for text in NOTICES if text.startswith("permission is hereby"))
+    # Made-up words, one for each of 90 places.
+    long = " ".join(f"term{k}" for k in range(90))
+    rows = [*enumerate(whole), (10, grant + " without restriction" * 6), (11, long)]
+    got = {r.doc_id: r.labels.split(",") for r in find_licenses(spark.createDataFrame(rows, SCHEMA), notices=NOTICES | {long: "own"}).collect()}
+    assert all(label in got[k] for k, label in enumerate(whole.values())) and len(whole) == 2
+    assert got[10] == ["mit"] and got[11] == ["own"]
+
+
+def test_notices_equal_brute_force(spark):
+    draw = random.Random(5)
+    words = [f"w{k}" for k in range(12)]
+    notices = {" ".join(draw.choices(words, k=n)): f"n{n}" for n in (3, 8, 20, 70)}
+
+    def labels(text):
+        pairs = list(zip(text.split(), text.split()[1:]))
+        for notice, label in notices.items():
+            asked = list(zip(notice.split(), notice.split()[1:]))
+            lines = {}
+            for at, pair in enumerate(pairs):
+                for place in (p for p, other in enumerate(asked) if other == pair):
+                    lines.setdefault(at - place, set()).add(place)
+            reach = max(NEIGHBOURS, len(asked) // 5)
+            if any(len(set().union(*(lines.get(d + k, ()) for k in range(reach + 1)))) >= COVERAGE * len(asked) for d in lines):
+                yield label
+
+    def altered(notice):
+        return " ".join(w for word in notice.split() for w in draw.choices([[word], [], [word, "new"]], [12, 1, 1])[0])
+
+    rows = [(i, " ".join([altered(draw.choice([*notices])), *draw.choices(words, k=draw.choice([0, 30])), altered(draw.choice([*notices]))]))
+            for i in range(200)]
+    got = {r.doc_id: r.labels for r in find_licenses(spark.createDataFrame(rows, SCHEMA), phrases={}, notices=notices).collect()}
+    assert got == {i: ",".join(sorted(labels(text))) for i, text in rows}

@@ -4,6 +4,8 @@ scores: exact round trips and laws on small made-up rows."""
 import math
 import os
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,11 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import venuecast
 from venuecast.llm.backoff_automaton import score_texts, word_chances
 from venuecast.llm.chunk_tokens import read_vocabulary
 from venuecast.llm.jump_sharding import jump_hash, write_shards
 from venuecast.llm.syncmers import compare_with_edit
-from venuecast.llm.token_files import hashed_slots, perfect_hash, read_documents, write_token_files
+from venuecast.llm.token_files import _segment, hashed_slots, perfect_hash, read_documents, write_token_files
 from venuecast.llm.vector_packing import Limits, pack, pack_texts
 
 SCHEMA = "doc_id long, text string"
@@ -34,6 +37,22 @@ def test_jump_hash_moves_rows_only_into_the_new_shard():
     assert jump_hash(keys, 1).max() == 0
 
 
+def _jump(key, shards):
+    """One key after another, in whole numbers."""
+    shard = target = 0
+    while target < shards:
+        shard = target
+        key = (key * 2862933555777941757 + 1) % 2**64
+        target = (shard + 1) * 2**31 // ((key >> 33) + 1)
+    return shard
+
+
+def test_jump_hash_equals_one_key_at_a_time():
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 2000, dtype=np.uint64)
+    for shards in (1, 2, 24, 1000):
+        assert jump_hash(keys, shards).tolist() == [_jump(int(k), shards) for k in keys]
+
+
 def test_shards_hold_every_row_once(spark, tmp_path):
     rows = [*ROWS, (0, TEXTS[0]), (None, "no key")]
     got = write_shards(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "5 as slot"), str(tmp_path / "shards"), "doc_id", 3).collect()
@@ -164,3 +183,26 @@ def test_rare_sequences_count_in_a_large_corpus(spark):
 def test_checksum_of_ids_is_that_of_zlib(spark, vocabulary):
     piece = pack_texts(spark.createDataFrame([(1, "one")], SCHEMA), vocabulary, end_id=0).selectExpr("crc32(ids) as c", "ids").first()
     assert piece.c == zlib.crc32(piece.ids)
+
+
+def test_ids_wider_than_their_files_fail():
+    with pytest.raises(ValueError, match="more than 2 bytes"):
+        _segment(np.array([1]), np.array([70_000]), np.array([1]), 2)
+
+
+def test_token_files_where_executors_lack_the_package(tmp_path):
+    package = os.path.dirname(os.path.dirname(venuecast.__file__))
+    job = f"""
+import os, sys
+sys.path.insert(0, {package!r})
+from pyspark.sql import SparkSession
+from venuecast.llm.chunk_tokens import read_vocabulary
+from venuecast.llm.token_files import write_token_files
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+frame = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+print("stored", write_token_files(frame, {str(tmp_path / "ids")!r}, vocabulary, 2).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", job], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert "stored 1" in done.stdout, done.stderr[-2000:]

@@ -10,9 +10,10 @@ ids are copied to all its places.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -166,12 +167,16 @@ class PieceEncoder:
         return at
 
 
-@lru_cache(maxsize=1)
 def shared_encoder(vocabulary: str) -> PieceEncoder:
     """The encoder of this Python worker. Tasks that run in the same worker, one
     after another, share its memory of pieces, about 100 MB that stay taken. Jobs
     followed by others that need the room make a ``PieceEncoder`` per task."""
-    return PieceEncoder(vocabulary)
+    # A module of its own outlives a task; this package's functions come anew
+    # with each task where it isn't installed.
+    worker = sys.modules.setdefault("_venuecast_worker", ModuleType("_venuecast_worker"))
+    if getattr(worker, "vocabulary", None) != vocabulary:
+        worker.vocabulary, worker.encoder = vocabulary, PieceEncoder(vocabulary)
+    return worker.encoder
 
 
 def read_vocabulary(path: str) -> str:

@@ -45,17 +45,16 @@ class LanguageModel:
 
 def gram_counts(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
     """Counts of hashed grams that hold a letter: one row per text, in chunks
-    of texts given as (first, last exclusive, counts)."""
+    of texts given as (first, last exclusive, counts). A blank is put before and
+    after each text, so that the shortest word has a gram."""
     data, offsets = text_bytes(column)
     for low, high in chunks(offsets, rows=256):
-        part = offsets[low:high + 1] - offsets[low]
-        x = _LETTERS[data[offsets[low]:offsets[high]]].astype(np.uint32)
-        if len(x) < 3:
-            yield low, high, np.zeros((high - low, GRAM_BUCKETS), np.float32)
-            continue
+        size = np.diff(offsets[low:high + 1])
+        x = np.full(int(size.sum()) + 2 * (high - low), 32, np.uint32)
+        x[np.arange(size.sum()) + np.repeat(2 * np.arange(high - low) + 1, size)] = _LETTERS[data[offsets[low]:offsets[high]]]
         code = x[:-2] << np.uint32(16) | x[1:-1] << np.uint32(8) | x[2:]
         bucket = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - 12)
-        owner = np.repeat(np.arange(high - low), np.diff(part))
+        owner = np.repeat(np.arange(high - low), size + 2)
         ok = (owner[2:] == owner[:-2]) & (code != 0x202020)
         counts = np.bincount(owner[:-2][ok] * GRAM_BUCKETS + bucket[ok], minlength=(high - low) * GRAM_BUCKETS)
         yield low, high, counts.reshape(high - low, GRAM_BUCKETS).astype(np.float32)

@@ -20,7 +20,7 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Wording of common licence notices and mentions, with their labels. At most 63 words each.
+# Wording of common licence notices and mentions, with their labels.
 NOTICES = {
     "mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software "
@@ -35,11 +35,34 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
     "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
+    # The whole text of two licences.
+    """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
+    PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+    WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT,
+    OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION
+    OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+    SOFTWARE.""": "isc",
+    """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY
+    THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,
+    THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+    COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+    DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS;
+    OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+    TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE.""": "bsd-3",
 }
 # Share of a notice's word pairs that must be found.
 COVERAGE = 0.8
-# Diagonals at most this far apart belong to one span.
+# The diagonals of a span lie at most this far apart, or a fifth of the notice.
 NEIGHBOURS = 2
+# Places of a notice that one number can hold, a bit each.
+BITS = 63
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -79,8 +102,9 @@ def find_licenses(frame: DataFrame, key: str = "doc_id", text: str = "text", phr
     diagonals; ``score`` is the largest such share (1 for an exact phrase).
     Labels are distinct, sorted and comma-joined. A null text is empty: no
     words, no labels, score 0. Repeated rows are each returned. A phrase or
-    notice has 2 to 63 words.
+    notice has two words at least. An empty table gives an empty result.
     """
+    numbers = range(1 + max((len(w.split()) for w in [*phrases, *notices]), default=0) // BITS)
     words = frame.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"),
                          _words(F.coalesce(text, F.lit(""))).alias("words"))
     pairs = words.select("key", "text_id", F.size("words").cast("long").alias("n_words"),
@@ -89,27 +113,26 @@ def find_licenses(frame: DataFrame, key: str = "doc_id", text: str = "text", phr
     votes = (pairs.select("key", "text_id", "n_words", F.posexplode("pairs").alias("at", "pair"))
              .join(F.broadcast(_templates(frame.sparkSession, phrases, notices)), "pair")
              .select("key", "text_id", "n_words", "template", "label", "exact", "length",
-                     (F.col("at") - 1 - F.col("place")).alias("diagonal"),
-                     F.expr("shiftleft(1L, place)").alias("places")))
+                     (F.col("at") - 1 - F.col("place")).alias("diagonal"), "place"))
     by_text = votes.repartition("key", "text_id")
+    held = lambda k: F.when(F.floor(F.col("place") / BITS) == k, F.expr(f"shiftleft(1L, place % {BITS})")).otherwise(F.lit(0))
     lines = by_text.groupBy("key", "text_id", "n_words", "template", "label", "exact", "length", "diagonal").agg(
-        F.bit_or("places").alias("places"), F.count("*").alias("votes"))
-    along = Window.partitionBy("key", "text_id", "template").orderBy("diagonal")
-    gap = F.col("diagonal") - F.lag("diagonal").over(along)
-    fresh = F.col("exact") | gap.isNull() | (gap > NEIGHBOURS)
-    spans = (lines.withColumn("fresh", fresh.cast("int")).withColumn("span", F.sum("fresh").over(along))
-             .groupBy("key", "text_id", "n_words", "template", "label", "exact", "length", "span")
-             .agg(F.bit_count(F.bit_or("places")).alias("found"), F.min("diagonal").alias("start"),
-                  F.max("diagonal").alias("end"), F.max("votes").alias("votes")))
-    share = F.when(F.col("length") > 0, F.col("found") / F.col("length"))
+        *[F.bit_or(held(k)).alias(f"places{k}") for k in numbers], F.count("*").alias("votes"))
+    # Each diagonal is judged with those shortly after it: a notice with a word
+    # more or less goes on there. What lies further off doesn't count for it.
+    drift = F.greatest(F.lit(NEIGHBOURS), F.floor(F.col("length") / 5))
+    near = Window.partitionBy("key", "text_id", "template").orderBy("at").rangeBetween(0, 1000)
+    spans = lines.withColumn("at", F.floor(F.col("diagonal") * 1000 / drift)).withColumns(
+        {f"merged{k}": F.when(F.col("exact"), F.col(f"places{k}")).otherwise(F.bit_or(f"places{k}").over(near)) for k in numbers})
+    share = F.when(F.col("length") > 0, sum(F.bit_count(f"merged{k}") for k in numbers) / F.col("length"))
+    start = F.col("diagonal")
     base = F.col("exact") & (share == 1)
-    # A span whose diagonals drift further than a fifth of the notice is chance.
-    other = ~F.col("exact") & (share >= COVERAGE) & (F.col("end") - F.col("start") <= F.greatest(F.lit(NEIGHBOURS), F.col("length") / 5))
+    other = ~F.col("exact") & (share >= COVERAGE)
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     found = spans.groupBy("key", "text_id", "n_words").agg(
         F.max(F.when(F.col("template") == -1, F.col("votes"))).alias("copies"),
-        F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
-        F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
+        F.count_if(base).alias("n_base"), F.min(F.when(base, start)).cast("long").alias("first_word"),
+        F.max(F.when(base, start)).cast("long").alias("last_word"),
         joined(F.collect_set(F.when(base, F.col("label")))).alias("base_labels"),
         joined(F.collect_set(F.when(base | other, F.col("label")))).alias("labels"),
         F.coalesce(F.max(F.when(base | other, share)), F.lit(0.0)).alias("score"))

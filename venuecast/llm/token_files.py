@@ -75,6 +75,8 @@ def hashed_slots(keys: np.ndarray, seeds: np.ndarray, n: int) -> np.ndarray:
 
 
 def _segment(keys: np.ndarray, ids: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
+    if int(ids.max(initial=0)) >> 8 * width:
+        raise ValueError(f"id {ids.max()} needs more than {width} bytes")
     known, entry = np.unique(keys, return_index=True)
     seeds = perfect_hash(known)
     slot = hashed_slots(known, seeds, len(known))
@@ -92,7 +94,8 @@ def write_token_files(frame: DataFrame, path: str, vocabulary: str, end_id: int,
     """Encode every text, end it with ``end_id``, and write the ids under
     ``path`` in ascending key order; returns the stored segments.
 
-    ``width`` is the number of bytes of an id: 2 for vocabularies under 65,536.
+    ``width`` is the number of bytes of an id, 2 or 4; an id that needs more
+    fails the job.
     A null text has the end id alone. Rows with equal keys are stored next to
     each other, ordered by text. Rows without a key are left out."""
 
