@@ -1,8 +1,14 @@
 """Inputs on other file systems, null keys, large row ids and neighbours."""
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 
+import venuecast
+
 from venuecast.operators.neighbours import neighbour_shares
 from venuecast.plans.clusters import cluster_profiles
 from venuecast.plans.daily import require_keys
@@ -59,3 +65,20 @@ def test_cluster_profiles_cover_all_venues(spark, sf01):
     assert groups["n_venues"].sum() == len(all_) and set(groups["cluster_label"]) == {"Review-centric", "Traffic-centric"}
     mean = (groups["n_venues"] * groups["mean_daily_reviews"]).sum() / len(all_)
     assert mean == pytest.approx(all_["mean_daily_reviews"].mean())
+
+
+def test_functions_reach_executors_that_lack_the_package(tmp_path):
+    package = os.path.dirname(os.path.dirname(venuecast.__file__))
+    job = f"""
+import sys
+sys.path.insert(0, {package!r})
+from pyspark.sql import SparkSession, functions as F
+from venuecast.functions.distributions import t_p_value
+from venuecast.functions.similarity import jaro_similarity
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+row = spark.range(1).select(jaro_similarity(F.lit("abc"), F.lit("abc")), t_p_value(F.lit(0.0), F.lit(5))).first()
+print("values", *row)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", job], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert "values 1.0 1.0" in done.stdout, done.stderr[-2000:]

@@ -16,4 +16,12 @@ Layout:
     streaming/  feed ingestion with Structured Streaming and keyed merges
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package travel to the executors with their tasks, so it need
+# not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
