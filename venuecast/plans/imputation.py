@@ -8,10 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuecast.operators.impute import impute_pmm
+from venuecast.operators.impute import impute_pmm, impute_sets
 from venuecast.operators.profile import null_profile
 from venuecast.plans.venues import DEFAULT_CITY, FLAG_ATTRIBUTES, clean_venue_attributes, extract_restaurants
 from venuecast.plans.weather import DEFAULT_STATION, WEATHER_COLUMNS, impute_weather, weather_days
+from venuecast.sources.tables import materialize, scratch_path
 
 # The eight service and price columns completed by chained equations.
 STATIC_IMPUTED = [*FLAG_ATTRIBUTES, "price_range"]
@@ -38,6 +39,39 @@ def build_static_venues(spark: SparkSession, data_dir: str, city: str = DEFAULT_
     return impute_pmm(base, "business_id", STATIC_IMPUTED, sweeps=sweeps, seed=seed).select(*STATIC_COLUMNS)
 
 
+def pool_sets(before: DataFrame, sets: DataFrame, cols: list[str]) -> DataFrame:
+    """Per column, its mean before imputation and pooled over the completed
+    ``sets``, with the uncertainty that imputation adds: the variance between the
+    sets' means joins that within them."""
+    number = lambda c: F.col(c).cast("double")
+    seen = before.agg(F.array(*[F.struct(
+        F.lit(c).alias("variable"), F.count(c).alias("n_observed"), (F.count("*") - F.count(c)).alias("n_imputed"),
+        F.avg(number(c)).alias("mean_observed")) for c in cols]).alias("v")).select(F.inline("v"))
+    one = sets.groupBy("set").agg(F.array(*[F.struct(
+        F.lit(c).alias("variable"), F.avg(number(c)).alias("mean"), (F.var_samp(number(c)) / F.count("*")).alias("var"))
+        for c in cols]).alias("v")).select("set", F.inline("v"))
+    pooled = one.groupBy("variable").agg(
+        F.avg("mean").alias("pooled_mean"), F.avg("var").alias("within_var"), F.var_samp("mean").alias("between_var"),
+        F.count("set").alias("m"))
+    error = F.sqrt(F.col("within_var") + (1 + 1 / F.col("m")) * F.col("between_var"))
+    return seen.join(pooled, "variable", "left").select(
+        "variable", "n_observed", "n_imputed", "mean_observed", "pooled_mean", "within_var", "between_var", error.alias("pooled_se"))
+
+
+def static_venue_sets(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY, sets: int = 5,
+                      sweeps: int = 20, seed: int = 123) -> DataFrame:
+    """All completed sets of the service and price columns. Key business_id, set;
+    ``build_static_venues`` has the first of them."""
+    return impute_sets(static_unimputed(spark, data_dir, city), "business_id", STATIC_IMPUTED, sets, sweeps, seed)
+
+
+def pooled_imputation(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Mean of each imputed attribute over five completed sets, with its standard
+    error. Key variable."""
+    sets = materialize(static_venue_sets(spark, data_dir, city), scratch_path(spark, "completed-sets"))
+    return pool_sets(static_unimputed(spark, data_dir, city), sets, STATIC_IMPUTED)
+
+
 def static_venue_names(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Name, place and rating of each restaurant, as stored, beside its labelled
     and imputed attributes. Key business_id."""

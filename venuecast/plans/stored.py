@@ -86,6 +86,15 @@ def store_static_venues(spark: SparkSession, data_dir: str, out_dir: str, city:
         stored["static_unimputed"], stored["static_venues"], imputation.STATIC_IMPUTED, "static"))
 
 
+def store_completed_sets(spark: SparkSession, data_dir: str, out_dir: str, city: str = DEFAULT_CITY,
+                         sets: int = 5, sweeps: int = 20, seed: int = 123) -> Tables:
+    """Every completed set of the imputed venue attributes with its number, and
+    the attributes' means pooled over them."""
+    stored = _store(out_dir, completed_sets=imputation.static_venue_sets(spark, data_dir, city, sets, sweeps, seed))
+    before = imputation.static_unimputed(spark, data_dir, city)
+    return stored | _store(out_dir, pooled_means=imputation.pool_sets(before, stored["completed_sets"], imputation.STATIC_IMPUTED))
+
+
 def store_panel(spark: SparkSession, data_dir: str, out_dir: str, city: str = DEFAULT_CITY) -> Tables:
     """The venue-day panel, and how many rows were left out as non-dining."""
     dropped = panel.non_dining_rows(spark, data_dir, city)
