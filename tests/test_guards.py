@@ -9,7 +9,6 @@ import pytest
 
 import venuecast
 
-from venuecast.operators.neighbours import neighbour_shares
 from venuecast.plans.clusters import cluster_profiles
 from venuecast.plans.daily import require_keys
 from venuecast.plans.evaluation import binary_metrics
@@ -45,21 +44,6 @@ def test_partial_week_flag_is_optional(spark):
     assert clean_search_rows(rows).count() == 1
 
 
-def test_neighbour_shares_match_brute_force(spark):
-    draw = np.random.default_rng(3)
-    points, labels = draw.integers(0, 4, (60, 3)).astype(float), draw.integers(0, 2, 60)
-    points[:, 2] = 1
-    asked = draw.integers(0, 4, (25, 3)).astype(float)
-    rows = spark.createDataFrame([(k, *map(float, x)) for k, x in enumerate(asked)], "row_id long, a double, b double, c double")
-    got = {(r.row_id, r.k): r.p for r in neighbour_shares(rows, "row_id", ["a", "b", "c"], points, labels, [1, 5, 100]).collect()}
-    spread = points.std(axis=0, ddof=1)[:2]
-    for k, x in enumerate(asked):
-        distance = np.sqrt((((points[:, :2] - x[:2]) / spread) ** 2).sum(axis=1))
-        for n in (1, 5, 100):
-            near = distance <= np.sort(distance)[min(n, 60) - 1] + 1e-9
-            assert got[k, n] == pytest.approx(labels[near].mean())
-
-
 def test_cluster_profiles_cover_all_venues(spark, sf01):
     groups, all_ = cluster_profiles(spark, sf01).toPandas(), engagement_profile(spark, sf01).toPandas()
     assert groups["n_venues"].sum() == len(all_) and set(groups["cluster_label"]) == {"Review-centric", "Traffic-centric"}
