@@ -77,14 +77,6 @@ def iqr_flags(df: DataFrame, cols: list[str], k: float = 1.5, side: str = "both"
     return out
 
 
-def grouped_quantiles(df: DataFrame, by: list[str], col: str, probs: list[float],
-                      names: list[str]) -> DataFrame:
-    """Exact type-7 quantiles of ``col`` per group, one column per probability."""
-    q = F.percentile(F.col(col).cast("double"), F.lit(probs))
-    agg = df.groupBy(*by).agg(q.alias("_q"))
-    return agg.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
 def approx_quantiles(df: DataFrame, by: list[str], col: str, probs: list[float],
                      names: list[str], accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles per group with rank error at most n/accuracy.

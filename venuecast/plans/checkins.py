@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuecast.operators.quantiles import iqr_flags
+from venuecast.operators.selection import sample_groups
 from venuecast.plans.venues import DEFAULT_CITY, extract_restaurants
 from venuecast.sources.lists import explode_checkin_lists
 from venuecast.sources.tables import read_table
@@ -64,6 +65,14 @@ def clean_checkins_daily(spark: SparkSession, data_dir: str,
         "business_id", "checkin_date", F.col("checkins").cast("int"), "outlier_checkins")
 
 
+def venue_history_sample(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
+                         n_venues: int = 6, seed: int = 123) -> DataFrame:
+    """All daily check-in rows of a few venues drawn at random, to check the
+    daily table by eye. Key (business_id, checkin_date)."""
+    days = clean_checkins_daily(spark, data_dir, city)
+    return sample_groups(days, "business_id", n_venues, seed).select("business_id", "checkin_date", "checkins")
+
+
 def true_daily_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-ins counted per venue and day (repeats counted), with an
     upper-side burst flag. Key (business_id, checkin_date)."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuecast.operators.logit import INTERCEPT, fit_logits, normal_p, stepwise_aic
+from venuecast.operators.selection import percentiles, random_split
 from venuecast.plans.panel import ML_PREDICTORS, build_ml_panel, ml_predictors, panel_rows
 from venuecast.plans.venues import DEFAULT_CITY
 from venuecast.sources.tables import materialize, scratch_path, write_table
@@ -21,6 +22,7 @@ TARGET = "y_target"
 CONTINUOUS = ["log_review_count", "daily_review_count", "daily_checkins", "lag_reviews_1d",
               "roll_checkins_7d", "cum_reviews", "cum_checkins", "TAVG_sq", "TMAX_lag1"]
 LINEARITY_BINS = 10
+TRAIN_SHARE, SPLIT_SEED = 0.7, 123
 
 
 def modelling_rows(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -31,6 +33,14 @@ def modelling_rows(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY)
     return materialize(ml.select(TARGET, *ML_PREDICTORS), scratch_path(spark, "ml-rows"))
 
 
+def keyed_rows(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """The modelling table with its keys and all predictors as numbers, written
+    once to the shared folder."""
+    ml = build_ml_panel(spark, data_dir, city).withColumn("Weekend", F.col("Weekend").cast("int"))
+    return materialize(ml.select("business_id", "date", TARGET, *[F.col(x).cast("double").alias(x) for x in ML_PREDICTORS]),
+                       scratch_path(spark, "keyed-rows"))
+
+
 def _r4(v):
     return None if v is None or (isinstance(v, float) and (math.isnan(v) or math.isinf(v))) \
         else round(float(v), 4)
@@ -62,31 +72,56 @@ def stepwise_aic_selection(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(out, "term string, estimate double, aic double")
 
 
+def select_on_train(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``rows`` with the probability ``p`` by the model that stepwise AIC selects
+    on those with ``split`` 'train', and the terms it keeps."""
+    spark = rows.sparkSession
+    train = materialize(rows.where("split = 'train'").select(TARGET, *ML_PREDICTORS), scratch_path(spark, "train-rows"))
+    fit = stepwise_aic(train, TARGET, ML_PREDICTORS)
+    weights = {t: b or 0.0 for t, b in zip(fit["terms"], fit["beta"], strict=True)}
+    logit = F.lit(weights.pop(INTERCEPT))
+    for term, weight in weights.items():
+        logit = logit + F.lit(weight) * F.col(term)
+    return rows.withColumn("p", 1 / (1 + F.exp(-logit))), list(weights)
+
+
+def holdout_rows(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY, seed: int = SPLIT_SEED) -> DataFrame:
+    """Modelling rows, of which exactly floor(0.7 n) at random are for training."""
+    split = random_split(keyed_rows(spark, data_dir, city), ["business_id", "date"], TRAIN_SHARE, seed)
+    return materialize(split, scratch_path(spark, "holdout-rows"))
+
+
+def stepwise_holdout(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY, seed: int = SPLIT_SEED) -> DataFrame:
+    """Every modelling row scored by the logit that stepwise AIC selects on a
+    random 70 percent of them. Key (business_id, date)."""
+    scored, _ = select_on_train(holdout_rows(spark, data_dir, city, seed))
+    return scored.select("business_id", "date", TARGET, "split", "p")
+
+
 def logit_linearity_bins(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
                          bins: int = LINEARITY_BINS) -> DataFrame:
     """Per continuous predictor and quantile bin: rows, events, mean value,
     empirical log-odds (with a 0.5 continuity correction) and the log-odds
     of the univariate logit at the bin mean.
 
-    Bin edges come from one exact-percentile aggregate over all predictors;
+    Bin edges are exact percentiles of all predictors at once;
     every univariate fit shares the same passes; binning is a long-form
     projection and one grouped aggregate.
     """
     rows = modelling_rows(spark, data_dir, city)
     cols = [c for c in CONTINUOUS if c in rows.columns]
     probs = [i / bins for i in range(1, bins)]
-    edges_row = rows.agg(*[F.percentile(F.col(c).cast("double"), F.lit(probs)).alias(c)
-                           for c in cols]).first()
     fits = fit_logits(rows, TARGET, cols, [[c] for c in cols])
     long = rows.select(TARGET, F.explode(F.array(*[
         F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("x")) for c in cols
     ])).alias("v")).select(TARGET, "v.variable", "v.x").filter(
         F.col("x").isNotNull() & F.col(TARGET).isNotNull())
+    edges_of = {r[0]: r[1:] for r in percentiles(long, ["variable"], "x", probs, [f"p{i}" for i in range(1, bins)]).collect()}
     bin_expr = F.lit(None).cast("int")
     coef0 = F.lit(None).cast("double")
     coef1 = F.lit(None).cast("double")
     for c, fit in zip(cols, fits):
-        edges = sorted(set(edges_row[c] or []))
+        edges = sorted(set(edges_of.get(c, ())))
         b = F.lit(1)
         for e in edges:
             b = b + (F.col("x") > F.lit(e)).cast("int")

@@ -18,12 +18,14 @@ from venuecast.functions.dates import weekday_name
 from venuecast.functions.text import any_substring
 from venuecast.operators.dynamics import entity_window, run_lengths, running_sum, trailing_mean_partial
 from venuecast.operators.metrics import auc
-from venuecast.operators.quantiles import grouped_quantiles, iqr_flags, quantiles
+from venuecast.operators.quantiles import iqr_flags, quantiles
 from venuecast.operators.sample import capped_sample, stratified_split_flags
+from venuecast.operators.selection import percentiles
 from venuecast.plans.checkins import TRUE_DAILY_CHECKINS_SQL, true_daily_checkins
 from venuecast.plans.daily import BUILD_DAILY_FEATURES_SQL, build_daily_features
 from venuecast.plans.venues import CLEAN_VENUE_ATTRIBUTES_SQL, DEFAULT_CITY, clean_venue_attributes
 from venuecast.plans.weather import BUILD_WEATHER_CONTEXT_SQL, build_weather_context
+from venuecast.sources.tables import materialize, scratch_path
 
 PANEL_START = "2012-01-01"
 
@@ -274,7 +276,7 @@ def box_stats(df: DataFrame, group: str, col: str) -> DataFrame:
     """Quartiles, whisker ends (most extreme values within 1.5 IQR of the
     box) and count beyond them, per group."""
     d = df.filter(F.col(col).isNotNull()).select(group, F.col(col).cast("double").alias("_x"))
-    q = grouped_quantiles(d, [group], "_x", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q = percentiles(d, [group], "_x", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     j = d.join(q, group)
@@ -286,14 +288,15 @@ def box_stats(df: DataFrame, group: str, col: str) -> DataFrame:
 
 def kpi_tier_box_stats(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Box statistics of daily mean ratings by weekday. Key weekday."""
-    return box_stats(build_panel(spark, data_dir, city), "weekday", "daily_avg_stars")
+    rated = build_panel(spark, data_dir, city).select("weekday", "daily_avg_stars")
+    return box_stats(materialize(rated, scratch_path(spark, "rated-days")), "weekday", "daily_avg_stars")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
                      train_share: float = 0.7, seed: int = 123) -> DataFrame:
     """'train' / 'test' per modelling row, stratified by target, stable for
     a seed. Key (business_id, date)."""
-    ml = build_ml_panel(spark, data_dir, city)
+    ml = materialize(build_ml_panel(spark, data_dir, city), scratch_path(spark, "modelling-rows"))
     return stratified_split_flags(ml, ["business_id", "date"], "y_target", train_share, seed).select(
         "business_id", "date", "y_target", "split")
 
@@ -301,7 +304,7 @@ def stratified_split(spark: SparkSession, data_dir: str, city: str = DEFAULT_CIT
 def capped_group_sample(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
                         cap: int = 20000, seed: int = 123) -> DataFrame:
     """At most ``cap`` rows per target class, uniformly without repeats."""
-    ml = build_ml_panel(spark, data_dir, city)
+    ml = materialize(build_ml_panel(spark, data_dir, city), scratch_path(spark, "modelling-rows"))
     return capped_sample(ml, ["business_id", "date"], "y_target", cap, seed).select(
         "business_id", "date", "y_target")
 

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from venuecast.functions.distributions import t_critical, t_p_value
 from venuecast.functions.text import LEXICON_TOKEN_SHAPE, words
 from venuecast.operators.joins import join_lookup
+from venuecast.operators.selection import percentiles
 from venuecast.functions.text import WORD_PATTERN
 from venuecast.plans.reviews import CLEAN_REVIEW_ROWS_SQL, clean_review_rows, restaurant_reviews
 from venuecast.plans.venues import DEFAULT_CITY, EXTRACT_RESTAURANTS_SQL
-from venuecast.sources.tables import read_table, write_table
+from venuecast.sources.tables import materialize, read_table, scratch_path, write_table
 
 VALENCE = "valence"
 DOMAIN = "domain"
@@ -227,14 +228,12 @@ def daily_sentiment_kpi(spark: SparkSession, data_dir: str,
 def sentiment_tier_summary(spark: SparkSession, data_dir: str,
                            city: str = DEFAULT_CITY) -> DataFrame:
     """Distribution of daily valence by KPI tier. Key kpi_high."""
-    kpi = daily_sentiment_kpi(spark, data_dir, city)
+    kpi = materialize(daily_sentiment_kpi(spark, data_dir, city), scratch_path(spark, "daily-sentiment"))
     x = F.col("daily_afinn")
-    q = F.percentile(x, F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75)))
     out = kpi.groupBy("kpi_high").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), q.alias("_q"),
-        F.stddev_samp(x).alias("sd"), F.min(x).alias("min"), F.max(x).alias("max"))
-    return out.select("kpi_high", "n", "mean", F.col("_q")[0].alias("median"), "sd",
-                      F.col("_q")[1].alias("q25"), F.col("_q")[2].alias("q75"), "min", "max")
+        F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"), F.min(x).alias("min"), F.max(x).alias("max"))
+    middle = percentiles(kpi, ["kpi_high"], "daily_afinn", [0.5, 0.25, 0.75], ["median", "q25", "q75"])
+    return out.join(middle, "kpi_high", "left").select("kpi_high", "n", "mean", "median", "sd", "q25", "q75", "min", "max")
 
 
 def welch_test(df: DataFrame, group: str, value: str, level: float = 0.95) -> DataFrame:

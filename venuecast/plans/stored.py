@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuecast.operators.impute import impute_pmm
+from venuecast.operators.metrics import auc
 from venuecast.operators.profile import key_audit, null_profile
-from venuecast.plans import checkins, daily, imputation, panel, reviews, venues, weather
+from venuecast.plans import checkins, daily, imputation, modelling, panel, reviews, venues, weather
 from venuecast.plans.venues import DEFAULT_CITY
 from venuecast.sources.tables import read_table, write_table
 
@@ -106,3 +107,13 @@ def store_modelling_table(spark: SparkSession, data_dir: str, out_dir: str, city
     """The modelling table, and the number of rows of each target class."""
     stored = _store(out_dir, modelling=panel.build_ml_panel(spark, data_dir, city))
     return stored | _store(out_dir, modelling_balance=stored["modelling"].groupBy("y_target").agg(F.count("*").alias("n_rows")))
+
+
+def store_stepwise_holdout(spark: SparkSession, data_dir: str, out_dir: str, city: str = DEFAULT_CITY) -> Tables:
+    """Held-out and training rows with the selected model's scores, its AUC over the
+    held-out ones, and the correlations of the selected predictors over all rows."""
+    scored, terms = modelling.select_on_train(modelling.holdout_rows(spark, data_dir, city))
+    stored = _store(out_dir, stepwise_holdout=scored)
+    test = stored["stepwise_holdout"].where("split = 'test'")
+    return stored | _store(out_dir, stepwise_holdout_auc=auc(test, ["split"], "p", modelling.TARGET),
+                           selected_correlations=panel.correlation_long(stored["stepwise_holdout"], terms))
