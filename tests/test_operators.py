@@ -203,6 +203,16 @@ def test_single_fetch_keeps_fuller_block(spark):
     assert got == [("v1", 7), ("v1", 7), ("v1", 7), ("v2", 3)]
 
 
+def test_fetches_of_different_length_are_not_mixed(spark):
+    # Made-up series: two weeks in the first fetch, three in the second.
+    rows = [("v1", "t", "n", f"2020-01-{d:02d}", x, False) for d, x in ((5, 1), (12, 1), (5, 2), (12, 2), (12, 2), (19, 2))]
+    df = spark.createDataFrame(rows, "business_id string, search_term string, restaurant_name string, "
+                                     "date string, search_interest int, isPartial boolean").coalesce(1)
+    from venuecast.plans.search import single_fetch_rows
+    got = sorted((r["date"], r["search_interest"]) for r in single_fetch_rows(df.withColumn("date", F.to_date("date"))).collect())
+    assert [(str(d), x) for d, x in got] == [("2020-01-05", 2), ("2020-01-12", 2), ("2020-01-19", 2)]
+
+
 def test_stream_resumes_without_double_counting(spark, sf01, tmp_path):
     from oracle import assert_same
 

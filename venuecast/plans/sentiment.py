@@ -13,7 +13,7 @@ shuffle: the sum is a partial aggregate before the exchange on review_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuecast.functions.distributions import t_critical, t_p_value
@@ -28,22 +28,13 @@ from venuecast.sources.tables import materialize, read_table, scratch_path, writ
 VALENCE = "valence"
 DOMAIN = "domain"
 
-# Rule-based polarity constants of the sentence scorer: the increment a
-# booster word adds to the next word's valence, the factor a preceding
-# negation applies, and the normalisation constant of the compound score.
-BOOSTER_INCREMENT = 0.293
-NEGATION_FACTOR = -0.74
+MODIFIERS = "polarity_modifiers"
+# Rule-based polarity: how far capitals and an exclamation mark move a value away
+# from 0, the most marks that count, how much a booster counts one, two and three
+# words before the scored one, and the normalisation of the compound score.
+CAPITALS, EXCLAMATION, MOST_EXCLAMATIONS = 0.733, 0.292, 4
+BOOSTER_SHARES = [1.0, 0.95, 0.9]
 COMPOUND_ALPHA = 15.0
-# Words that negate a scored word within the three tokens before it
-# (tokens ending in "n't" negate as well).
-NEGATIONS = ["not", "no", "never", "none", "nobody", "nothing", "neither", "nor",
-             "nowhere", "cannot", "without", "hardly", "isnt", "dont", "didnt",
-             "doesnt", "wasnt", "werent", "wont", "cant", "couldnt", "shouldnt"]
-# Words that strengthen the next scored word, and words that weaken it.
-BOOSTERS = ["very", "really", "extremely", "so", "super", "absolutely", "incredibly",
-            "totally", "completely", "highly", "truly", "especially", "most", "too"]
-DAMPENERS = ["slightly", "somewhat", "barely", "kinda", "little", "marginally",
-             "occasionally", "partly", "scarcely"]
 # A contrast word: scores before it count half, scores after it half again.
 CONTRAST = "but"
 BEFORE_CONTRAST, AFTER_CONTRAST = 0.5, 1.5
@@ -56,9 +47,15 @@ def lexicon_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """word -> valence score and domain weight (null where not listed)."""
     terms = read_table(spark, data_dir, "lexicon_terms").filter(
         F.col("lexicon").isin(VALENCE, DOMAIN))
-    return terms.groupBy("word").agg(
-        F.max(F.when(F.col("lexicon") == VALENCE, F.col("score"))).alias("valence"),
-        F.max(F.when(F.col("lexicon") == DOMAIN, F.col("score"))).alias("domain"))
+    total = lambda lexicon: F.when(F.count_if(F.col("lexicon") == lexicon) > 0, F.coalesce(
+        F.sum(F.when(F.col("lexicon") == lexicon, F.col("score"))), F.lit(0.0)))
+    return terms.groupBy("word").agg(total(VALENCE).alias("valence"), total(DOMAIN).alias("domain"))
+
+
+def word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``lexicon_weights`` with the negations and boosters (kind, weight) that
+    change the valence of words after them."""
+    return lexicon_weights(spark, data_dir).join(read_table(spark, data_dir, MODIFIERS), "word", "full")
 
 
 def review_texts(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -66,12 +63,14 @@ def review_texts(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -
     return clean_review_rows(restaurant_reviews(spark, data_dir, city))
 
 
-def lexicon_sums(texts: DataFrame, lex: DataFrame) -> DataFrame:
-    """review_id, sent_afinn, sent_custom from review_id and text_clean."""
+def lexicon_sums(texts: DataFrame, lex: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """review_id, sent_afinn and sent_custom from review_id and text_clean; the
+    columns ``keep`` go along, so that the texts are read once."""
     shaped = F.filter(words("text_clean"), lambda w: w.rlike(LEXICON_TOKEN_SHAPE))
-    tokens = texts.select("review_id", F.explode_outer(shaped).alias("word"))
+    tokens = texts.select("review_id", *keep, F.explode_outer(shaped).alias("word"))
     scored = join_lookup(tokens, lex, "word", "left")
     return scored.groupBy("review_id").agg(
+        *[F.first(c).alias(c) for c in keep],
         F.coalesce(F.sum("valence"), F.lit(0.0)).cast("double").alias("sent_afinn"),
         F.coalesce(F.sum("domain"), F.lit(0.0)).cast("double").alias("sent_custom"))
 
@@ -83,62 +82,66 @@ def score_review_lexicons(spark: SparkSession, data_dir: str,
     return lexicon_sums(review_texts(spark, data_dir, city), lexicon_weights(spark, data_dir))
 
 
-def compound_polarity(texts: DataFrame, lex: DataFrame) -> DataFrame:
-    """review_id, compound, n_scored.
-
-    Each token carries its three predecessors and whether it stands after
-    the first contrast word, built with array functions on the token array
-    (no window, no shuffle). Tokens are then exploded and scored against
-    the broadcast valence lexicon: a booster (dampener) just before a word
-    moves its valence away from (towards) zero by the booster increment, a
-    negation among the three words before flips and shrinks it, and words
-    before / after the first contrast word are weighted. The sum s becomes
-    s / sqrt(s^2 + alpha), in [-1, 1]. Null text gives a null score.
-    """
-    toks = words("text_clean")
-    ctx = texts.select(
-        "review_id", F.col("text_clean").isNull().alias("_no_text"),
-        toks.alias("_t"), F.array_position(toks, CONTRAST).alias("_but"))
-
-    def neg(w):
-        return F.coalesce(w.isin(NEGATIONS) | w.endswith("n't") | w.endswith("n’t"),
-                          F.lit(False))
-
-    marked = F.transform(F.col("_t"), lambda w, i: F.struct(
-        w.alias("word"),
-        (neg(F.get("_t", i - 1)) | neg(F.get("_t", i - 2)) | neg(F.get("_t", i - 3)))
-        .alias("negated"),
-        F.get("_t", i - 1).alias("prev"),
-        F.when((F.col("_but") > 0) & (i + 1 < F.col("_but")), F.lit(BEFORE_CONTRAST))
-         .when((F.col("_but") > 0) & (i + 1 > F.col("_but")), F.lit(AFTER_CONTRAST))
-         .otherwise(F.lit(1.0)).alias("weight")))
-    exploded = ctx.select("review_id", "_no_text",
-                          F.explode_outer(marked).alias("m")).select(
-        "review_id", "_no_text", "m.word", "m.negated", "m.prev", "m.weight")
-    valence = lex.filter(F.col("valence").isNotNull()).select("word", "valence")
-    scored = join_lookup(exploded, valence, "word", "left")
-    v = F.col("valence")
-    boost = (F.when(F.col("prev").isin(BOOSTERS), F.lit(BOOSTER_INCREMENT))
-             .when(F.col("prev").isin(DAMPENERS), F.lit(-BOOSTER_INCREMENT))
-             .otherwise(F.lit(0.0)))
-    v1 = v + F.signum(v) * boost
-    v2 = F.when(F.col("negated"), v1 * NEGATION_FACTOR).otherwise(v1) * F.col("weight")
+def _compound(listed: Column, but: Column, mixed: Column, marks: Column) -> Column:
+    """Compound polarity from a text's listed words (place, word's valence, kind
+    and weight as a modifier, whether in capitals).
+
+    A word of the valence list has its value. In capitals, where not every word
+    is, it moves away from 0. Each modifier among the three words before it acts,
+    nearest first. Values before the first contrast word are halved, those after
+    it raised; exclamation marks move their sum away from 0."""
+    def after(back: int):
+        def acted(word: Column) -> Column:
+            near = F.get(F.filter(listed, lambda m: (m["at"] == word["at"] - back) & m["valence"].isNull()), F.lit(0))
+            boosted = word["v"] + F.signum(word["v"]) * near["weight"] * BOOSTER_SHARES[back - 1]
+            return F.struct(word["at"].alias("at"), F.when(near["kind"] == "booster", boosted).when(
+                near["kind"] == "negation", word["v"] * near["weight"]).otherwise(word["v"]).alias("v"))
+        return acted
+
+    # Each step is an array of its own, so that a value is worked out once.
+    values = F.transform(F.filter(listed, lambda w: w["valence"].isNotNull()), lambda w: F.struct(
+        w["at"].alias("at"), (w["valence"] + F.when(mixed & w["capitals"], F.signum(w["valence"]) * CAPITALS).otherwise(0.0)).alias("v")))
+    for back in (1, 2, 3):
+        values = F.transform(values, after(back))
+    total = F.aggregate(values, F.lit(0.0), lambda done, w: done + w["v"] * (
+        F.when((but >= 0) & (w["at"] < but), BEFORE_CONTRAST).when((but >= 0) & (w["at"] > but), AFTER_CONTRAST).otherwise(1.0)))
+    loud = F.get(F.transform(F.array(total), lambda s: s + F.signum(s) * EXCLAMATION * F.least(marks, F.lit(MOST_EXCLAMATIONS))), F.lit(0))
+    return F.get(F.transform(F.array(loud), lambda s: s / F.sqrt(s * s + COMPOUND_ALPHA)), F.lit(0))
+
+
+def polarity_scores(texts: DataFrame, lists: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """review_id, the columns ``keep``, sent_afinn, sent_custom and compound, from
+    one pass over the texts.
+
+    For the compound score, words stand between blanks, without the punctuation
+    around them; ones that are only punctuation still count as places. It lies in
+    (-1, 1): 0 without words of the valence list, null for a null text."""
+    spoken = F.transform(F.split("text_clean", " "), lambda w: F.regexp_replace(w, r"^\p{Punct}+|\p{Punct}+$", ""))
+    loud = lambda w: (F.upper(w) == w) & (F.lower(w) != w)
+    shaped = F.filter(words("text_clean"), lambda w: w.rlike(LEXICON_TOKEN_SHAPE))
+    read = texts.select("review_id", *keep, "text_clean", shaped.alias("_plain"), spoken.alias("_spoken")).select(
+        "review_id", *keep, F.col("text_clean").isNotNull().alias("_text"),
+        F.regexp_count("text_clean", F.lit("!")).alias("_marks"), (~F.forall("_spoken", loud)).alias("_mixed"),
+        (F.array_position(F.transform("_spoken", F.lower), CONTRAST) - 1).alias("_but"),
+        F.concat(F.transform("_plain", lambda w: F.struct(w.alias("word"), F.lit(-1).alias("at"), F.lit(False).alias("capitals"))),
+                 F.transform("_spoken", lambda w, i: F.struct(F.lower(w).alias("word"), i.alias("at"), loud(w).alias("capitals")))
+                 ).alias("_words"))
+    about = [*keep, "_text", "_marks", "_mixed", "_but"]
+    scored = join_lookup(read.select("review_id", *about, F.explode_outer("_words").alias("w")).select("review_id", *about, "w.*"),
+                         lists, "word", "left")
+    plain, listed = F.col("at") == -1, (F.col("at") >= 0) & (F.col("valence").isNotNull() | F.col("kind").isNotNull())
+    total = lambda c: F.coalesce(F.sum(F.when(plain, F.col(c))), F.lit(0.0)).cast("double")
     sums = scored.groupBy("review_id").agg(
-        F.max(F.col("_no_text").cast("int")).alias("_no_text"),
-        F.coalesce(F.sum(v2), F.lit(0.0)).alias("_s"),
-        F.count(v).alias("n_scored"))
-    s = F.col("_s")
-    return sums.select(
-        "review_id",
-        F.when(F.col("_no_text") == 1, F.lit(None).cast("double"))
-         .otherwise(s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA))).alias("compound"),
-        F.col("n_scored").cast("int").alias("n_scored"))
+        *[F.first(c).alias(c) for c in about], total("valence").alias("sent_afinn"), total("domain").alias("sent_custom"),
+        F.collect_list(F.when(listed, F.struct("at", "valence", "kind", "weight", "capitals"))).alias("_listed"))
+    compound = _compound(F.col("_listed"), F.col("_but"), F.col("_mixed"), F.col("_marks"))
+    return sums.select("review_id", *keep, "sent_afinn", "sent_custom", F.when(F.col("_text"), compound).alias("compound"))
 
 
 def review_compound_polarity(spark: SparkSession, data_dir: str,
                              city: str = DEFAULT_CITY) -> DataFrame:
-    """Rule-based compound polarity in [-1, 1] per review. Key review_id."""
-    return compound_polarity(review_texts(spark, data_dir, city), lexicon_weights(spark, data_dir))
+    """Rule-based compound polarity in (-1, 1) per review. Key review_id."""
+    return polarity_scores(review_texts(spark, data_dir, city), word_lists(spark, data_dir)).select("review_id", "compound")
 
 
 def _zscore(df: DataFrame, cols: list[str]) -> dict:
@@ -166,13 +169,9 @@ def with_hybrid_index(scores: DataFrame) -> DataFrame:
 def review_sentiment(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """review_id, business_id, date, stars, compound, sent_afinn,
     sent_custom, sentiment_final for every cleaned review."""
-    texts = review_texts(spark, data_dir, city)
-    lex = lexicon_weights(spark, data_dir)
-    scores = (texts.select("review_id", "business_id", "date", "stars")
-              .join(lexicon_sums(texts, lex), "review_id", "left")
-              .join(compound_polarity(texts, lex), "review_id", "left")
-              .drop("n_scored"))
-    return with_hybrid_index(scores)
+    scores = polarity_scores(review_texts(spark, data_dir, city), word_lists(spark, data_dir), ("business_id", "date", "stars"))
+    # Stored, since the index needs the means over all reviews first.
+    return with_hybrid_index(materialize(scores, scratch_path(spark, "review-scores")))
 
 
 def hybrid_sentiment_index(spark: SparkSession, data_dir: str,
@@ -213,9 +212,8 @@ def daily_sentiment_kpi(spark: SparkSession, data_dir: str,
     whether the mean rating is above the grand mean of daily ratings."""
     texts = review_texts(spark, data_dir, city).filter(
         F.col("date").isNotNull() & F.col("stars").isNotNull())
-    sums = lexicon_sums(texts, lexicon_weights(spark, data_dir))
-    daily = (texts.select("review_id", "business_id", "date", "stars")
-             .join(sums, "review_id", "inner")
+    sums = lexicon_sums(texts, lexicon_weights(spark, data_dir), ("business_id", "date", "stars"))
+    daily = (sums
              .groupBy("business_id", "date")
              .agg(F.count(F.lit(1)).alias("n_reviews"),
                   F.avg("stars").alias("daily_stars"),
@@ -305,9 +303,7 @@ def sentiment_rating_regression(spark: SparkSession, data_dir: str,
                                 city: str = DEFAULT_CITY) -> DataFrame:
     """OLS of review stars on the valence sum, coefficient table."""
     texts = review_texts(spark, data_dir, city).filter(F.col("stars").isNotNull())
-    sums = lexicon_sums(texts, lexicon_weights(spark, data_dir))
-    return simple_ols(texts.select("review_id", "stars").join(sums, "review_id"),
-                      "stars", "sent_afinn")
+    return simple_ols(lexicon_sums(texts, lexicon_weights(spark, data_dir), ("stars",)), "stars", "sent_afinn")
 
 
 # Reference SQL (DuckDB) for the lexicon sums and the venue-day KPI.
