@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from venuecast.operators.impute import impute_pmm
 from venuecast.operators.metrics import auc
 from venuecast.operators.profile import key_audit, null_profile
-from venuecast.plans import checkins, daily, imputation, modelling, panel, reviews, venues, weather
+from venuecast.plans import checkins, classifiers, daily, imputation, modelling, panel, reviews, venues, weather
 from venuecast.plans.venues import DEFAULT_CITY
 from venuecast.sources.tables import read_table, write_table
 
@@ -117,3 +117,11 @@ def store_stepwise_holdout(spark: SparkSession, data_dir: str, out_dir: str, cit
     test = stored["stepwise_holdout"].where("split = 'test'")
     return stored | _store(out_dir, stepwise_holdout_auc=auc(test, ["split"], "p", modelling.TARGET),
                            selected_correlations=panel.correlation_long(stored["stepwise_holdout"], terms))
+
+
+def store_explanations(spark: SparkSession, data_dir: str, out_dir: str, city: str = DEFAULT_CITY) -> Tables:
+    """The satisfaction forest, its explained scores of held-out venue-days, and
+    each predictor's mean contribution."""
+    explained = classifiers.explained_rows(spark, data_dir, city, os.path.join(out_dir, "satisfaction_forest"))
+    stored = _store(out_dir, explained_days=classifiers.long_contributions(explained))
+    return stored | _store(out_dir, mean_contributions=classifiers.summarise_contributions(stored["explained_days"]))
