@@ -10,6 +10,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuecast.operators.local_trend import local_trends
 from venuecast.operators.logit import INTERCEPT, fit_logits, normal_p, stepwise_aic
 from venuecast.operators.selection import percentiles, random_split
 from venuecast.plans.panel import ML_PREDICTORS, build_ml_panel, ml_predictors, panel_rows
@@ -138,6 +139,23 @@ def logit_linearity_bins(spark: SparkSession, data_dir: str, city: str = DEFAULT
                     (coef0 + coef1 * F.col("x_mean")).alias("fitted_logit"))
 
 
+def satisfaction_trends(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY, points: int = 80) -> DataFrame:
+    """How satisfaction moves with each predictor of at least three values: the
+    probability by a logit on it alone, and a smooth local trend, at equal steps
+    over its range. Where the two part, the log-odds aren't linear.
+    Key (variable, point)."""
+    rows = modelling_rows(spark, data_dir, city)
+    trends = local_trends(rows, TARGET, ML_PREDICTORS, points)
+    names = sorted(set(trends["variable"]))
+    weights = {c: fit["beta"] for c, fit in zip(names, fit_logits(rows, TARGET, names, [[c] for c in names]), strict=True)}
+    out = []
+    for variable, point, x, trend in trends.itertuples(index=False):
+        constant, slope = weights[variable]
+        logit = min(max(constant + (slope or 0.0) * x, -700.0), 700.0)
+        out.append((variable, int(point), float(x), 1 / (1 + math.exp(-logit)), None if math.isnan(trend) else float(trend)))
+    return spark.createDataFrame(out, "variable string, point int, x double, p_logit double, p_trend double")
+
+
 def prediction_rows(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Every panel day, rated or not: business_id, date, daily_avg_stars and the
     predictors as numbers (null where unknown)."""
