@@ -25,17 +25,21 @@ TOL = 1e-9
 
 
 def _cross_pass(df: DataFrame, y: str, xs: list[str], models: list[list[int]],
-                betas: list[np.ndarray]) -> list[tuple]:
-    """Summed (X'WX, X'Wz, log-likelihood, n) per model at ``betas``."""
+                betas: list[np.ndarray], parts: list[int] | None = None) -> list[tuple]:
+    """Summed (X'WX, X'Wz, log-likelihood, n) per model at ``betas``, over all rows
+    or those whose ``_part`` is the model's number in ``parts``."""
     sizes = [len(m) + 1 for m in models]
 
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = [None] * len(models)
         for b in batches:
-            yy = b[y].to_numpy(dtype="float64")
+            target = b[y].to_numpy(dtype="float64")
             x = np.column_stack([np.ones(len(b))] + [b[c].to_numpy(dtype="float64") for c in xs])
             for i, (m, beta) in enumerate(zip(models, betas)):
-                xm = x[:, [0] + [j + 1 for j in m]]
+                xm, yy = x[:, [0] + [j + 1 for j in m]], target
+                if parts is not None:
+                    own = b["_part"].to_numpy() == parts[i]
+                    xm, yy = xm[own], target[own]
                 eta = xm @ beta
                 mu = 1.0 / (1.0 + np.exp(-eta))
                 mu = np.clip(mu, 1e-12, 1 - 1e-12)
@@ -44,7 +48,7 @@ def _cross_pass(df: DataFrame, y: str, xs: list[str], models: list[list[int]],
                 ll = float(np.sum(yy * eta - (np.maximum(eta, 0) + np.log1p(np.exp(-np.abs(eta))))))
                 xtwx = xm.T @ (w[:, None] * xm)
                 xtwz = xm.T @ (w * z)
-                vec = np.concatenate([xtwx.ravel(), xtwz, [ll, float(len(b))]])
+                vec = np.concatenate([xtwx.ravel(), xtwz, [ll, float(len(yy))]])
                 acc[i] = vec if acc[i] is None else acc[i] + vec
         rows = []
         for i, vec in enumerate(acc):
@@ -53,8 +57,8 @@ def _cross_pass(df: DataFrame, y: str, xs: list[str], models: list[list[int]],
         if rows:
             yield pd.concat(rows, ignore_index=True)
 
-    parts = df.select(y, *xs).mapInPandas(part, "model int, slot int, v double")
-    sums = parts.groupBy("model", "slot").agg(F.sum("v").alias("v")).collect()
+    found = df.select(y, *xs, *(["_part"] if parts is not None else [])).mapInPandas(part, "model int, slot int, v double")
+    sums = found.groupBy("model", "slot").agg(F.sum("v").alias("v")).collect()
     vecs = [np.zeros(k * k + k + 2) for k in sizes]
     for r in sums:
         vecs[r["model"]][r["slot"]] = r["v"]
@@ -80,9 +84,11 @@ def _independent(xtx: np.ndarray, tol: float = 1e-9) -> list[int]:
     return keep
 
 
-def fit_logits(df: DataFrame, y: str, xs: list[str], models: list[list[str]]) -> list[dict]:
+def fit_logits(df: DataFrame, y: str, xs: list[str], models: list[list[str]],
+               part: str | None = None) -> list[dict]:
     """Maximum-likelihood logit of 0/1 ``y`` for each model (a list of
-    predictor names, intercept implied) over rows complete in y and xs.
+    predictor names, intercept implied) over rows complete in y and xs. With
+    ``part``, a column of whole numbers, model k has only the rows where it is k.
 
     Each result: terms, beta (None for aliased terms), se, loglik, k (free
     parameters), aic, n, converged. Terms that are constant or linear
@@ -92,9 +98,12 @@ def fit_logits(df: DataFrame, y: str, xs: list[str], models: list[list[str]]) ->
     d = df.filter(F.col(y).isNotNull())
     for x in xs:
         d = d.filter(F.col(x).isNotNull())
-    d = d.select(F.col(y).cast("double").alias(y), *[F.col(x).cast("double").alias(x) for x in xs])
+    d = d.select(F.col(y).cast("double").alias(y), *[F.col(x).cast("double").alias(x) for x in xs],
+                 *([F.col(part).alias("_part")] if part else []))
+    numbers = list(range(len(models)))
+    own = (lambda some: some) if part else (lambda some: None)
     idx = [[xs.index(t) for t in m] for m in models]
-    first = _cross_pass(d, y, xs, idx, [np.zeros(len(m) + 1) for m in idx])
+    first = _cross_pass(d, y, xs, idx, [np.zeros(len(m) + 1) for m in idx], own(numbers))
     kept = [_independent(xtwx) for xtwx, _, _, _ in first]
     # Refit on free columns only.
     free = [[idx[i][j - 1] for j in kept[i] if j > 0] for i in range(len(idx))]
@@ -108,7 +117,7 @@ def fit_logits(df: DataFrame, y: str, xs: list[str], models: list[list[str]]) ->
         active = [i for i in range(len(free)) if not done[i]]
         if not active:
             break
-        res = _cross_pass(d, y, xs, [free[i] for i in active], [betas[i] for i in active])
+        res = _cross_pass(d, y, xs, [free[i] for i in active], [betas[i] for i in active], own(active))
         for i, (xtwx, xtwz, ll, n) in zip(active, res):
             if lls[i] is not None and abs(ll - lls[i]) / (abs(ll) + 0.1) < TOL:
                 done[i] = conv[i] = True
@@ -116,7 +125,7 @@ def fit_logits(df: DataFrame, y: str, xs: list[str], models: list[list[str]]) ->
             lls[i] = ll
             betas[i] = np.linalg.solve(xtwx, xtwz) if np.linalg.cond(xtwx) < 1e14 \
                 else np.linalg.pinv(xtwx) @ xtwz
-    stats = _cross_pass(d, y, xs, free, betas)
+    stats = _cross_pass(d, y, xs, free, betas, own(numbers))
     out = []
     for i, m in enumerate(models):
         xtwx, _, ll, n = stats[i]
