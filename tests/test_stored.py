@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from venuecast.plans import checkins, daily, panel, reviews, stored, venues, weather
+from venuecast.plans import checkins, daily, panel, reviews, sentiment, stored, venues, weather
 from venuecast.streaming import feeds
 
 
@@ -13,6 +13,7 @@ from venuecast.streaming import feeds
     (stored.store_venue_attributes, "venue_attributes", venues.clean_venue_attributes),
     (stored.store_clean_reviews, "clean_reviews", reviews.clean_reviews),
     (stored.store_review_users, "review_users", reviews.enrich_review_users),
+    (stored.store_enriched_reviews, "enriched_reviews", sentiment.enriched_reviews),
     (stored.store_daily_checkins, "daily_checkins", checkins.clean_checkins_daily),
     (stored.store_daily_features, "daily_features", daily.build_daily_features),
     (stored.store_weather_context, "weather_context", weather.build_weather_context),

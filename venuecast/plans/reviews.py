@@ -142,8 +142,8 @@ def friends_count(friends) -> F.Column:
             .otherwise(F.size(F.split(friends, ","))).cast("double"))
 
 
-def enrich_with_reviewers(reviews: DataFrame, users: DataFrame) -> DataFrame:
-    """Attach fans and friend counts with missing flags and zero defaults.
+def with_reviewers(reviews: DataFrame, users: DataFrame) -> DataFrame:
+    """``reviews`` with fans and friend counts, missing flags and zero defaults.
 
     Rows without a user_id cannot match, so they skip the join: a null key
     would otherwise send all of them to one shuffle partition.
@@ -156,7 +156,7 @@ def enrich_with_reviewers(reviews: DataFrame, users: DataFrame) -> DataFrame:
         "friends_count": F.lit(None).cast("double")})
     both = keyed.unionByName(unkeyed)
     return both.select(
-        "review_id", "user_id",
+        *reviews.columns,
         F.coalesce("user_fans", F.lit(0.0)).alias("user_fans"),
         F.coalesce("friends_count", F.lit(0.0)).alias("friends_count"),
         F.col("user_fans").isNull().cast("int").alias("miss_user_fans"),
@@ -168,7 +168,7 @@ def enrich_review_users(spark: SparkSession, data_dir: str,
                         city: str = DEFAULT_CITY) -> DataFrame:
     """Cleaned reviews with reviewer fans and friend counts. Key review_id."""
     base = review_facts(restaurant_reviews(spark, data_dir, city)).select("review_id", "user_id")
-    return enrich_with_reviewers(base, reviewers(spark, data_dir))
+    return with_reviewers(base, reviewers(spark, data_dir))
 
 
 def reviewer_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,14 @@ from venuecast.functions.text import LEXICON_TOKEN_SHAPE, words
 from venuecast.operators.joins import join_lookup
 from venuecast.operators.selection import percentiles
 from venuecast.functions.text import WORD_PATTERN
-from venuecast.plans.reviews import CLEAN_REVIEW_ROWS_SQL, clean_review_rows, restaurant_reviews
+from venuecast.plans.reviews import (
+    CLEAN_REVIEW_ROWS_SQL,
+    clean_review_rows,
+    clean_reviews,
+    restaurant_reviews,
+    reviewers,
+    with_reviewers,
+)
 from venuecast.plans.venues import DEFAULT_CITY, EXTRACT_RESTAURANTS_SQL
 from venuecast.sources.tables import materialize, read_table, scratch_path, write_table
 
@@ -182,6 +189,25 @@ def hybrid_sentiment_index(spark: SparkSession, data_dir: str,
         "review_id", "compound", "sent_afinn", "sent_custom", "sentiment_final")
 
 
+def enrich_clean_reviews(spark: SparkSession, data_dir: str, cleaned: DataFrame) -> DataFrame:
+    """``cleaned``, a stored table of cleaned reviews, with reviewer figures and all
+    sentiment scores. Reviews without a reviewer, text, date or stars stay."""
+    scores = polarity_scores(cleaned.select("review_id", "text_clean"), word_lists(spark, data_dir))
+    # Stored, since the index needs the means over all reviews first.
+    scores = with_hybrid_index(materialize(scores, scratch_path(spark, "review-scores")))
+    people = with_reviewers(cleaned, reviewers(spark, data_dir))
+    figures = ["user_fans", "friends_count", "miss_user_fans", "miss_friends_count"]
+    return people.join(scores, "review_id", "left").select(
+        *cleaned.columns, *figures, "sent_afinn", "sent_custom", "compound", "sentiment_final")
+
+
+def enriched_reviews(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """The full review table for analysis: cleaned reviews, their reviewers' fans and
+    friends, all sentiment scores and the hybrid index. Key review_id."""
+    cleaned = materialize(clean_reviews(spark, data_dir, city), scratch_path(spark, "clean-reviews"))
+    return enrich_clean_reviews(spark, data_dir, cleaned)
+
+
 def hybrid_sentiment_summary(spark: SparkSession, data_dir: str,
                              city: str = DEFAULT_CITY) -> DataFrame:
     """One-row summary of the hybrid index over all cleaned reviews."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from venuecast.operators.impute import impute_pmm
 from venuecast.operators.metrics import auc
 from venuecast.operators.profile import key_audit, null_profile
-from venuecast.plans import checkins, classifiers, daily, imputation, modelling, panel, reviews, venues, weather
+from venuecast.plans import checkins, classifiers, daily, imputation, modelling, panel, reviews, sentiment, venues, weather
 from venuecast.plans.venues import DEFAULT_CITY
 from venuecast.sources.tables import read_table, write_table
 
@@ -55,6 +55,15 @@ def store_review_users(spark: SparkSession, data_dir: str, out_dir: str, city: s
                   review_users_report=reviews.reviewer_audit(spark, data_dir))
 
 
+def store_enriched_reviews(spark: SparkSession, data_dir: str, out_dir: str, city: str = DEFAULT_CITY) -> Tables:
+    """Reviews with reviewer figures and sentiment, the correlation of the hybrid
+    index with the stars, and the regression of the stars on it."""
+    stored = _store(out_dir, enriched_reviews=sentiment.enriched_reviews(spark, data_dir, city))
+    both = stored["enriched_reviews"].where("stars is not null and sentiment_final is not null")
+    return stored | _store(out_dir, sentiment_correlation=both.agg(F.corr("sentiment_final", "stars").alias("corr"), F.count("*").alias("n")),
+                           sentiment_regression=sentiment.simple_ols(both, "stars", "sentiment_final"))
+
+
 def store_daily_checkins(spark: SparkSession, data_dir: str, out_dir: str, city: str = DEFAULT_CITY) -> Tables:
     """Venue-days with check-ins; how many check-ins had an implausible year, and
     how many venue-days had several check-ins."""
