@@ -77,9 +77,12 @@ def require_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def build_daily_features(spark: SparkSession, data_dir: str,
                          city: str = DEFAULT_CITY) -> DataFrame:
     """Venue-day features. Key (business_id, date)."""
-    reviews = review_facts(restaurant_reviews(spark, data_dir, city))
-    checkins = clean_checkins_daily(spark, data_dir, city)
-    days = merge_feeds(review_days(reviews), checkin_days(checkins))
+    return daily_features(restaurant_reviews(spark, data_dir, city), clean_checkins_daily(spark, data_dir, city))
+
+
+def daily_features(raw: DataFrame, checkins: DataFrame) -> DataFrame:
+    """Venue-day features from raw review deliveries and daily check-ins."""
+    days = merge_feeds(review_days(review_facts(raw)), checkin_days(checkins))
     return require_keys(add_dynamics(days), ["business_id", "date"])
 
 
