@@ -29,7 +29,7 @@ def test_trends_equal_direct_fits(spark):
                "mostly_zero": np.where(np.arange(n) < 580, 0.0, np.arange(n) % 7 * 1.5)}
     y = (draw.random(n) < 1 / (1 + np.exp(-columns["smooth"]**2 + 1))).astype(float)
     rows = [(*map(float, r),) for r in zip(y, *columns.values(), strict=True)]
-    frame = spark.createDataFrame([*rows, (None, 99.0, 99.0, 99.0, 99.0, 99.0)], ", ".join(f"{c} double" for c in ["y", *columns]))
+    frame = spark.createDataFrame([*rows, (None, 99.0, 99.0, 99.0, 99.0, 99.0), (1.0, *[float("inf")] * 5), (0.0, *[float("nan")] * 5)], ", ".join(f"{c} double" for c in ["y", *columns]))
     found = local_trends(frame.repartition(5), "y", list(columns), points=11)
     assert set(found["variable"]) == set(columns) - {"two"}
     for r in found.itertuples():

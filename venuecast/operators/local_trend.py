@@ -28,10 +28,10 @@ NEAREST = 5
 
 def value_counts(df: DataFrame, y: str, cols: list[str]) -> DataFrame:
     """(variable, x, n, total): rows and sum of ``y`` for each value of each column;
-    null and NaN are left out."""
+    null, NaN and infinite values are left out."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("x")) for c in cols]))
     long = df.where(F.col(y).isNotNull()).select(F.col(y).cast("double").alias("y"), pairs.alias("v")).select("y", "v.*")
-    return (long.where("x is not null and not isnan(x)").groupBy("variable", "x")
+    return (long.where(F.abs("x") < float("inf")).groupBy("variable", "x")
             .agg(F.count("*").alias("n"), F.sum("y").alias("total")))
 
 
