@@ -6,9 +6,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from venuecast.llm import hybrid_search
 from venuecast.llm.hybrid_search import build_index, rank_texts, search_index
+from venuecast.sources.tables import materialize
 
 WORDS = [f"w{k}" for k in range(60)] + ["Äh", "漢字", "X9"]
 SCHEMA = "doc_id long, text string"
@@ -56,6 +58,16 @@ def test_one_index_answers_several_query_sets(spark):
     assert ask("red") == [1] and ask("blue") == [2, None] and ask() == []
 
 
+def test_files_of_the_index_hold_few_segments(spark, monkeypatch):
+    monkeypatch.setattr(hybrid_search, "SEGMENT_BYTES", 10)
+    stored = []
+    monkeypatch.setattr(hybrid_search, "materialize", lambda *args: stored.append(materialize(*args)) or stored[-1])
+    rows = spark.createDataFrame([(k, "red green") for k in range(50)], SCHEMA).coalesce(1)
+    assert rank_texts(rows, spark.createDataFrame([(1, "red")], "item_id int, text string")).count() == 20
+    sizes = [r["count"] for r in stored[0].groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 50 and max(sizes) <= hybrid_search.FILE_SEGMENTS
+
+
 def test_search_in_an_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert rank_texts(none, spark.createDataFrame([(1, "red")], "item_id int, text string")).count() == 0

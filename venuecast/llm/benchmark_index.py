@@ -22,6 +22,8 @@ WINDOW = 10
 # Test items are searched in blocks of about this many bytes of text; one
 # block's terms and windows are sent to the executors.
 ITEM_BLOCK_BYTES = 8 << 20
+# Segments in a file of the stored index; a reader may hold all of them at once.
+FILE_SEGMENTS = 32
 # Candidate positions held at a time.
 CANDIDATES = 1 << 21
 
@@ -176,7 +178,7 @@ def find_passages(frame: DataFrame, items: DataFrame, key: str = "doc_id", text:
             hashes.append(some)
             first.append(np.diff(starts))
         hashes, first = np.concatenate(hashes), np.cumsum(np.concatenate(first))
-        index = materialize(build_index(frame, key, text, np.unique(hashes)), scratch_path(spark, "postings"))
+        index = materialize(build_index(frame, key, text, np.unique(hashes)), scratch_path(spark, "postings"), FILE_SEGMENTS)
         if texts is None:
             texts = index.select(F.explode(F.arrays_zip("keys", "text_ids", F.transform(
                 F.sequence(F.lit(1), F.size("first") - 1), lambda i: F.get("first", i) - F.get("first", i - 1)

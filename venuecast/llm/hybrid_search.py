@@ -26,6 +26,8 @@ from venuecast.sources.tables import materialize, read_table, scratch_path
 BEST = 20
 # Bytes of text in a segment of the index; a longer text is one alone.
 SEGMENT_BYTES = 4 << 20
+# Segments in a file of the stored index; a reader may hold all of them at once.
+FILE_SEGMENTS = 8
 # Queries are searched in blocks of about this many bytes of text, whose terms
 # are sent to the executors.
 QUERY_BLOCK_BYTES = 4 << 20
@@ -207,7 +209,7 @@ def rank_texts(frame: DataFrame, queries: DataFrame, key: str = "doc_id", text:
     themselves. Other columns are not read. Without texts or queries the result
     is empty.
     """
-    index = materialize(build_index(frame, key, text), scratch_path(frame.sparkSession, "term-lists"))
+    index = materialize(build_index(frame, key, text), scratch_path(frame.sparkSession, "term-lists"), FILE_SEGMENTS)
     return search_index(index, queries, query_key, query_text, k)
 
 
