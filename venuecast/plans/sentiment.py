@@ -74,8 +74,9 @@ def lexicon_sums(texts: DataFrame, lex: DataFrame, keep: tuple[str, ...] = ()) -
     """review_id, sent_afinn and sent_custom from review_id and text_clean; the
     columns ``keep`` go along, so that the texts are read once."""
     shaped = F.filter(words("text_clean"), lambda w: w.rlike(LEXICON_TOKEN_SHAPE))
-    tokens = texts.select("review_id", *keep, F.explode_outer(shaped).alias("word"))
-    scored = join_lookup(tokens, lex, "word", "left")
+    # The null word keeps reviews without listed words; other words end here.
+    tokens = texts.select("review_id", *keep, F.explode(F.concat(shaped, F.array(F.lit(None).cast("string")))).alias("word"))
+    scored = join_lookup(tokens, lex, "word", "left").where("word IS NULL OR valence IS NOT NULL OR domain IS NOT NULL")
     return scored.groupBy("review_id").agg(
         *[F.first(c).alias(c) for c in keep],
         F.coalesce(F.sum("valence"), F.lit(0.0)).cast("double").alias("sent_afinn"),
@@ -131,11 +132,14 @@ def polarity_scores(texts: DataFrame, lists: DataFrame, keep: tuple[str, ...] =
         F.regexp_count("text_clean", F.lit("!")).alias("_marks"), (~F.forall("_spoken", loud)).alias("_mixed"),
         (F.array_position(F.transform("_spoken", F.lower), CONTRAST) - 1).alias("_but"),
         F.concat(F.transform("_plain", lambda w: F.struct(w.alias("word"), F.lit(-1).alias("at"), F.lit(False).alias("capitals"))),
-                 F.transform("_spoken", lambda w, i: F.struct(F.lower(w).alias("word"), i.alias("at"), loud(w).alias("capitals")))
+                 F.transform("_spoken", lambda w, i: F.struct(F.lower(w).alias("word"), i.alias("at"), loud(w).alias("capitals"))),
+                 F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(-2).alias("at"), F.lit(False).alias("capitals")))
                  ).alias("_words"))
     about = [*keep, "_text", "_marks", "_mixed", "_but"]
     scored = join_lookup(read.select("review_id", *about, F.explode_outer("_words").alias("w")).select("review_id", *about, "w.*"),
                          lists, "word", "left")
+    # The null word keeps reviews without listed words; other words end here.
+    scored = scored.where("word IS NULL OR valence IS NOT NULL OR domain IS NOT NULL OR kind IS NOT NULL")
     plain, listed = F.col("at") == -1, (F.col("at") >= 0) & (F.col("valence").isNotNull() | F.col("kind").isNotNull())
     total = lambda c: F.coalesce(F.sum(F.when(plain, F.col(c))), F.lit(0.0)).cast("double")
     sums = scored.groupBy("review_id").agg(
