@@ -3,6 +3,7 @@ rules applied one word after another."""
 
 import math
 import string
+import time
 
 import pytest
 from oracle import duck
@@ -41,6 +42,19 @@ def test_sentences_worked_out_by_hand(spark):
         assert got[text] == pytest.approx(s / math.sqrt(s * s + 15)), text
 
 
+def test_cost_of_a_long_text_grows_with_its_length(spark):
+    # A made-up text of 60,000 listed words; comparing each with all others takes minutes.
+    texts = spark.createDataFrame([("a", "very good " * 29_999 + "very good")], "review_id string, text_clean string")
+    lists = spark.createDataFrame([("good", 0.0001, None, None, None), ("very", None, None, "booster", 0.0001)],
+                                  "word string, valence double, domain double, kind string, weight double")
+    begun = time.monotonic()
+    [got] = polarity_scores(texts, lists).collect()
+    assert time.monotonic() - begun < 60
+    s = 0.0002 + 29_999 * (0.0002 + 0.9 * 0.0001)
+    assert got.compound == pytest.approx(s / math.sqrt(s * s + 15))
+    assert got.sent_afinn == pytest.approx(3.0)
+
+
 def _one_by_one(text, valence, modifiers):
     words = [w.strip(string.punctuation) for w in text.split(" ")]
     low, mixed = [w.lower() for w in words], not all(w.isupper() for w in words)

@@ -90,63 +90,61 @@ def score_review_lexicons(spark: SparkSession, data_dir: str,
     return lexicon_sums(review_texts(spark, data_dir, city), lexicon_weights(spark, data_dir))
 
 
-def _compound(listed: Column, but: Column, mixed: Column, marks: Column) -> Column:
-    """Compound polarity from a text's listed words (place, word's valence, kind
-    and weight as a modifier, whether in capitals).
-
-    A word of the valence list has its value. In capitals, where not every word
-    is, it moves away from 0. Each modifier among the three words before it acts,
-    nearest first. Values before the first contrast word are halved, those after
-    it raised; exclamation marks move their sum away from 0."""
-    def after(back: int):
-        def acted(word: Column) -> Column:
-            near = F.get(F.filter(listed, lambda m: (m["at"] == word["at"] - back) & m["valence"].isNull()), F.lit(0))
-            boosted = word["v"] + F.signum(word["v"]) * near["weight"] * BOOSTER_SHARES[back - 1]
-            return F.struct(word["at"].alias("at"), F.when(near["kind"] == "booster", boosted).when(
-                near["kind"] == "negation", word["v"] * near["weight"]).otherwise(word["v"]).alias("v"))
-        return acted
-
-    # Each step is an array of its own, so that a value is worked out once.
-    values = F.transform(F.filter(listed, lambda w: w["valence"].isNotNull()), lambda w: F.struct(
-        w["at"].alias("at"), (w["valence"] + F.when(mixed & w["capitals"], F.signum(w["valence"]) * CAPITALS).otherwise(0.0)).alias("v")))
-    for back in (1, 2, 3):
-        values = F.transform(values, after(back))
-    total = F.aggregate(values, F.lit(0.0), lambda done, w: done + w["v"] * (
-        F.when((but >= 0) & (w["at"] < but), BEFORE_CONTRAST).when((but >= 0) & (w["at"] > but), AFTER_CONTRAST).otherwise(1.0)))
-    loud = F.get(F.transform(F.array(total), lambda s: s + F.signum(s) * EXCLAMATION * F.least(marks, F.lit(MOST_EXCLAMATIONS))), F.lit(0))
-    return F.get(F.transform(F.array(loud), lambda s: s / F.sqrt(s * s + COMPOUND_ALPHA)), F.lit(0))
+def _modified(scored: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """``scored`` with ``_value``: that of a word of the valence list after capitals and
+    the modifiers among the three words before it, nearest first; else null."""
+    value, sign = F.col("_value"), F.signum("_value")
+    valued = F.when(~F.col("_plain"), F.col("valence"))
+    out = scored.withColumn("_value", valued).withColumn("_value", value + F.when(F.col("_mixed") & _loud("_spelt"), sign * CAPITALS).otherwise(0.0))
+    for back, share in enumerate(BOOSTER_SHARES, 1):
+        near = modifiers.select(F.col("word").alias(f"_before{back}"), F.col("kind").alias("_kind"), F.col("weight").alias("_weight"))
+        out = join_lookup(out, near, f"_before{back}", "left").withColumn("_value", F.when(
+            F.col("_kind") == "booster", value + sign * F.col("_weight") * share).when(
+            F.col("_kind") == "negation", value * F.col("_weight")).otherwise(value)).drop("_kind", "_weight", f"_before{back}")
+    return out
+
+
+def _loud(word: str) -> Column:
+    return (F.upper(word) == F.col(word)) & (F.lower(word) != F.col(word))
 
 
 def polarity_scores(texts: DataFrame, lists: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """review_id, the columns ``keep``, sent_afinn, sent_custom and compound, from
-    one pass over the texts.
+    one pass over the texts. review_id has no repeats.
 
     For the compound score, words stand between blanks, without the punctuation
-    around them; ones that are only punctuation still count as places. It lies in
-    (-1, 1): 0 without words of the valence list, null for a null text."""
-    spoken = F.transform(F.split("text_clean", " "), lambda w: F.regexp_replace(w, r"^\p{Punct}+|\p{Punct}+$", ""))
-    loud = lambda w: (F.upper(w) == w) & (F.lower(w) != w)
-    shaped = F.filter(words("text_clean"), lambda w: w.rlike(LEXICON_TOKEN_SHAPE))
-    read = texts.select("review_id", *keep, "text_clean", shaped.alias("_plain"), spoken.alias("_spoken")).select(
-        "review_id", *keep, F.col("text_clean").isNotNull().alias("_text"),
-        F.regexp_count("text_clean", F.lit("!")).alias("_marks"), (~F.forall("_spoken", loud)).alias("_mixed"),
-        (F.array_position(F.transform("_spoken", F.lower), CONTRAST) - 1).alias("_but"),
-        F.concat(F.transform("_plain", lambda w: F.struct(w.alias("word"), F.lit(-1).alias("at"), F.lit(False).alias("capitals"))),
-                 F.transform("_spoken", lambda w, i: F.struct(F.lower(w).alias("word"), i.alias("at"), loud(w).alias("capitals"))),
-                 F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(-2).alias("at"), F.lit(False).alias("capitals")))
-                 ).alias("_words"))
-    about = [*keep, "_text", "_marks", "_mixed", "_but"]
-    scored = join_lookup(read.select("review_id", *about, F.explode_outer("_words").alias("w")).select("review_id", *about, "w.*"),
-                         lists, "word", "left")
+    around them; ones that are only punctuation still count as places. A word of the
+    valence list has its value. In capitals, where not every word is, it moves away
+    from 0. Modifiers before it act on it. Values before the first contrast word are
+    halved, those after it raised; exclamation marks move their sum away from 0. The
+    score lies in (-1, 1): 0 without words of the valence list, null for a null text.
+
+    Words are looked up in rows of their own, so a review's cost grows with its length."""
+    none = F.array().cast("array<string>")
+    bare = F.regexp_replace("text_clean", r"\p{Punct}+(?![^ ])|(?<![^ ])\p{Punct}+", "")
+    read = texts.select("review_id", *keep, "text_clean", bare.alias("_bare")).select(
+        "review_id", *keep, F.col("text_clean").isNotNull().alias("_text"), F.regexp_count("text_clean", F.lit("!")).alias("_marks"),
+        "_bare", words("text_clean").alias("_tokens"), F.coalesce(F.split("_bare", " "), none).alias("_spoken"))
+    quiet = (F.upper("_bare") != F.col("_bare")) | F.exists("_spoken", lambda w: F.lower(w) == w)
+    about = ["review_id", *keep, "_text", "_marks", "_mixed", "_but"]
+    read = read.withColumns({"_mixed": quiet, "_but": F.array_position(F.split(F.lower("_bare"), " "), CONTRAST) - 1}).select(
+        *about, "_spoken", F.size("_tokens").alias("_n"), F.concat("_tokens", "_spoken", F.array(F.lit(None).cast("string"))).alias("_words"))
     # The null word keeps reviews without listed words; other words end here.
-    scored = scored.where("word IS NULL OR valence IS NOT NULL OR domain IS NOT NULL OR kind IS NOT NULL")
-    plain, listed = F.col("at") == -1, (F.col("at") >= 0) & (F.col("valence").isNotNull() | F.col("kind").isNotNull())
-    total = lambda c: F.coalesce(F.sum(F.when(plain, F.col(c))), F.lit(0.0)).cast("double")
-    sums = scored.groupBy("review_id").agg(
-        *[F.first(c).alias(c) for c in about], total("valence").alias("sent_afinn"), total("domain").alias("sent_custom"),
-        F.collect_list(F.when(listed, F.struct("at", "valence", "kind", "weight", "capitals"))).alias("_listed"))
-    compound = _compound(F.col("_listed"), F.col("_but"), F.col("_mixed"), F.col("_marks"))
-    return sums.select("review_id", *keep, "sent_afinn", "sent_custom", F.when(F.col("_text"), compound).alias("compound"))
+    found = read.select(*about, "_spoken", "_n", F.posexplode("_words").alias("_at", "_spelt")).withColumns(
+        {"word": F.lower("_spelt"), "_plain": F.col("_at") < F.col("_n"), "_at": (F.col("_at") - F.col("_n")).cast("int")})
+    before = {f"_before{k}": F.when(F.col("_at") >= k, F.lower(F.get("_spoken", F.col("_at") - k))) for k in (1, 2, 3)}
+    scored = join_lookup(found.withColumns(before).drop("_spoken", "_n"), lists.drop("kind", "weight"), "word", "left").where(
+        "word IS NULL OR valence IS NOT NULL OR domain IS NOT NULL")
+    valued = _modified(scored, lists.where("valence IS NULL AND kind IS NOT NULL"))
+    at, but = F.col("_at"), F.col("_but")
+    part = F.when((but >= 0) & (at < but), BEFORE_CONTRAST).when((but >= 0) & (at > but), AFTER_CONTRAST).otherwise(1.0)
+    shaped = F.col("_plain") & F.col("word").rlike(LEXICON_TOKEN_SHAPE)
+    total = lambda c: F.coalesce(F.sum(F.when(shaped, F.col(c))), F.lit(0.0)).cast("double")
+    sums = valued.groupBy("review_id", *keep, "_text", "_marks").agg(
+        total("valence").alias("sent_afinn"), total("domain").alias("sent_custom"), F.coalesce(F.sum(F.col("_value") * part), F.lit(0.0)).alias("_sum"))
+    s = F.col("_sum")
+    sums = sums.withColumn("_sum", s + F.signum(s) * EXCLAMATION * F.least("_marks", F.lit(MOST_EXCLAMATIONS)))
+    return sums.select("review_id", *keep, "sent_afinn", "sent_custom", F.when(F.col("_text"), s / F.sqrt(s * s + COMPOUND_ALPHA)).alias("compound"))
 
 
 def review_compound_polarity(spark: SparkSession, data_dir: str,
